@@ -8,6 +8,8 @@ joined rows while shuffling only reduced data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lendwise.functions.rules import rule_risk_label, severity_label
@@ -20,7 +22,8 @@ from lendwise.plans.sql_parts import (
     SEVERITY_NAME_SQL,
     SEVERITY_SQL,
 )
-from lendwise.schemas import APPLICANT_COLUMNS, LOAN_COLUMNS, PORTFOLIO_COLUMNS
+from lendwise.schemas import APPLICANT_COLUMNS, LOAN_COLUMNS, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
+from lendwise.session import job_folder
 from lendwise.sources.tables import read_sources
 
 KEY = "applicant_id"
@@ -135,6 +138,32 @@ REPORT_PREVIEW_SQL = (
 )
 
 
+def portfolio_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio rows the model cannot use, with the first missing or NaN feature.
+
+    All columns of the quarantined rows are written to a quarantine folder,
+    and the listing is read back from it.
+    """
+    rows = pf.quarantined_rows(pf.build_portfolio(*_sources(spark, folder)))
+    out = job_folder(spark, "quarantine", hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("loan_id", KEY, "reported_at", "reason")
+
+
+_FIRST_MISSING_SQL = (
+    "CASE "
+    + " ".join(
+        f"WHEN {c} IS NULL{' OR isnan(' + c + ')' if c in ('interest_rate', 'debt_to_income_ratio') else ''} THEN '{c}'"
+        for c in NUMERIC_FEATURES
+    )
+    + " END"
+)
+PORTFOLIO_QUARANTINE_SQL = (
+    f"SELECT loan_id, applicant_id, reported_at, reason FROM (SELECT *, {_FIRST_MISSING_SQL} AS reason "
+    f"FROM ({PORTFOLIO_SQL}) p) q WHERE reason IS NOT NULL"
+)
+
+
 # ---------------------------------------------------------------------------
 # Portfolio gaps
 

@@ -148,3 +148,12 @@ RESULT_COLUMNS = [
     "risk_label",
     "predicted_risk",
 ]
+
+
+def _result_schema() -> T.StructType:
+    types = {f.name: f.dataType for s in (LOAN_APPLICANTS, LOAN_DETAILS, LOAN_HISTORY) for f in s.fields}
+    return T.StructType([T.StructField(c, types.get(c, STRING), True) for c in RESULT_COLUMNS])
+
+
+#: Types of the exported scoring results.
+RESULT_SCHEMA = _result_schema()
