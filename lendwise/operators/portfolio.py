@@ -119,7 +119,7 @@ def worst_label_by_key(applicants: DataFrame, loans: DataFrame, history: DataFra
     return worst.join(present, KEY)
 
 
-def label_weights(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
+def label_weights(applicants: DataFrame, history: DataFrame) -> DataFrame:
     """applicant_id, risk_label and w: the portfolio rows per loan carrying that label.
 
     ``w`` = (applicant rows) x (history rows with that label); multiplying by a

@@ -314,6 +314,16 @@ def daily_risk_refresh(spark: SparkSession, folder: str, run_date: dt.date | Non
     return run_daily_refresh(spark, _portfolio_sources(spark, folder), root, run_date)
 
 
+def saved_scoring_model(spark: SparkSession, folder: str):
+    """The model the scoring job saved for these tables (the job runs first if none is saved)."""
+    root = job_folder(spark, "scoring", _tag(folder))
+    try:
+        return load_risk_model(f"{root}/output/model")
+    except Exception:
+        run, _ = _scored_results(spark, folder)
+        return load_risk_model(run.model_path)
+
+
 def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Score the portfolio with the saved scoring-job model, never retraining.
 
@@ -322,12 +332,7 @@ def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     numeric feature are quarantined; the rest are scored without reading a
     risk label and written to the output folder.
     """
-    root = job_folder(spark, "scoring", _tag(folder))
-    try:
-        fitted = load_risk_model(f"{root}/output/model")
-    except Exception:
-        run, _ = _scored_results(spark, folder)
-        fitted = load_risk_model(run.model_path)
+    fitted = saved_scoring_model(spark, folder)
     sources = _portfolio_sources(spark, folder)
     portfolio = pf.build_portfolio(*(sources[n] for n in PORTFOLIO_TABLES))
     out = f"{job_folder(spark, 'new_scores', _tag(folder))}"

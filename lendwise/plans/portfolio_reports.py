@@ -90,7 +90,7 @@ RULE_RISK_LABEL_SQL = (
 def rule_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio rows per rule label, counted from per-applicant weights."""
     applicants, loans, history = _sources(spark, folder)
-    weights = pf.label_weights(applicants, loans, history)
+    weights = pf.label_weights(applicants, history)
     return (
         weights.join(pf.key_counts(loans, "m"), KEY)
         .groupBy("risk_label")
@@ -438,7 +438,7 @@ def monthly_rule_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio rows per calendar month of application (UTC) and rule label."""
     applicants, loans, history = _sources(spark, folder)
     months = pf.key_counts(loans.withColumn("month", F.trunc("applied_at", "month")), "m", "month")
-    weights = pf.label_weights(applicants, loans, history)
+    weights = pf.label_weights(applicants, history)
     return (
         months.join(weights, KEY)
         .groupBy("month", "risk_label")
