@@ -1,9 +1,9 @@
 """Affordability ratios of an application form, rounded half to even.
 
 Money is held in whole currency units, so each ratio is an exact quotient
-of integers.  Rounding that quotient half to even in 64-bit integer
-arithmetic gives the exact decimal result; rounding a binary double instead
-would move the last digit on ties that a double cannot hold.
+of integers.  Rounding that quotient half to even in decimal arithmetic
+gives the exact decimal result; rounding a binary double instead would move
+the last digit on ties that a double cannot hold.
 """
 
 from __future__ import annotations
@@ -19,18 +19,18 @@ def div_half_even(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half to even to a whole number.
 
     Both are integral columns; the result is null when either is null or the
-    denominator is not positive.
+    denominator is not positive.  The quotient of two DECIMAL(19, 0) values
+    has type DECIMAL(38, 19): 19 exact fraction digits.  An exact tie is held
+    exactly, and a quotient that is not a tie lies at least 1 / (2 x divisor)
+    from one, far more than the 10^-19 that the last digit can move, so
+    ``bround`` on it gives the exact half-to-even result.  Each operand
+    appears once, which keeps nested ratios small enough for whole-stage
+    code generation.
     """
-    n = numerator.cast("long")
-    raw = denominator.cast("long")
-    d = F.when(raw > 0, raw)
-    a = F.abs(n)
-    quotient = F.call_function("div", a, d)
-    rest = a % d
-    up = (rest * 2 > d) | ((rest * 2 == d) & (quotient % 2 == 1))
-    rounded = quotient + up.cast("long")
-    signed = F.when(n < 0, -rounded).otherwise(rounded)
-    return signed
+    wide = "decimal(19,0)"
+    d = denominator.cast("long")
+    exact = numerator.cast(wide) / F.when(d > 0, d).cast(wide)
+    return F.bround(exact, 0).cast("long")
 
 
 def monthly_emi_cents(loan_amount: Column | str, tenure_months: Column | str) -> Column:
