@@ -35,3 +35,30 @@ def test_matches_sql(spark, tables_root, query, sql, scale):
     got = rows_of_spark(query(spark, folder))
     want = rows_of_sql(duck(folder), sql)
     assert_same_rows(got, want)
+
+
+def test_salted_plan_matches_sql_when_hot_keys_split(spark, tables_root):
+    """With broadcasts off and a low hot-key threshold the pooled account is sliced; rows stay exact."""
+    from pyspark.sql import functions as F
+
+    from lendwise.operators import portfolio as pf
+    from lendwise.operators.joins import hot_keys
+    from lendwise.sources.tables import read_sources
+
+    folder = f"{tables_root}/odd"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        applicants, loans, history = read_sources(spark, folder, "loan_applicants", "loan_details", "loan_history")
+        hot = hot_keys(loans, "applicant_id", 8, min_rows=100).collect()
+        assert hot and all(r["_salts"] >= 2 for r in hot)
+        portfolio = pf.build_portfolio(applicants, loans, history, min_rows=100)
+        plan = portfolio._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        got = rows_of_spark(portfolio)
+        want = rows_of_sql(duck(folder), q.PORTFOLIO_JOIN_SQL)
+        assert_same_rows(got, want)
+        sliced = portfolio.where(F.col("applicant_id") == hot[0]["applicant_id"]).count()
+        assert sliced == sum(1 for r in want if r[0] == hot[0]["applicant_id"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
