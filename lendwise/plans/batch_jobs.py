@@ -24,7 +24,6 @@ import hashlib
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.rules import rule_risk_label
@@ -36,7 +35,7 @@ from lendwise.plans.data_quality import null_profile, validate_profile
 from lendwise.plans.model_reports import accuracy_of, summary_by
 from lendwise.plans.scorecard_reports import SCORED_FORM_COLUMNS, SCORED_FORM_TABLE_SQL, band_counts, default_rate_of
 from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
-from lendwise.schemas import PORTFOLIO_TABLES, RESULT_COLUMNS, RESULT_SCHEMA, SOURCE_SCHEMAS
+from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_TABLES, RESULT_COLUMNS, RESULT_SCHEMA, SOURCE_SCHEMAS
 from lendwise.session import job_folder
 from lendwise.sources import csv_snapshots as csv
 from lendwise.sources import warehouse as wh
@@ -127,27 +126,33 @@ def run_scoring_job(
     save_risk_model(fitted, run.model_path)
     run.labels = fitted.labels
 
-    scored = score(fitted, usable).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run.accuracy_pct = accuracy_of(scored.where(F.col("split") == TEST)).first()["accuracy_pct"]
-        log.info("holdout accuracy: %s%%", run.accuracy_pct)
-        reports = {
-            "rule_distribution": portfolio.groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
-            "prediction_sample": scored.select(
-                "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount", "loan_purpose",
-                "previous_defaults", "debt_to_income_ratio", "risk_label", "predicted_risk",
-            ).orderBy("loan_id", "applicant_name").limit(20),
-            "high_risk": scored.where(F.col("predicted_risk") == "HIGH").select(
-                "applicant_name", "income", "credit_score", "previous_defaults", "loan_amount", "state"
-            ),
-            "by_state": summary_by(scored, "state"),
-            "by_purpose": summary_by(scored, "loan_purpose"),
-        }
-        for name, report in reports.items():
-            csv.write_snapshot(report.coalesce(1) if name != "high_risk" else report, f"{run.reports_path}/{name}")
-        csv.write_snapshot(scored.select(*RESULT_COLUMNS), run.results_path)
-    finally:
-        scored.unpersist()
+    # The scored rows are written once to the output folder and every report
+    # reads them back: this cuts the lineage (join, split, forest) so a lost
+    # executor costs a re-read, not a re-join, and nothing is held in memory.
+    scored_path = f"{output_root}/scored"
+    score(fitted, usable).drop("features", "probability", "rawPrediction", *CATEGORY_FEATURES.values()).write.mode(
+        "overwrite"
+    ).parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    run.accuracy_pct = accuracy_of(scored.where(F.col("split") == TEST)).first()["accuracy_pct"]
+    log.info("holdout accuracy: %s%%", run.accuracy_pct)
+    reports = {
+        "rule_distribution": scored.unionByName(
+            spark.read.parquet(run.quarantine_path).drop("reason"), allowMissingColumns=True
+        ).groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
+        "prediction_sample": scored.select(
+            "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount", "loan_purpose",
+            "previous_defaults", "debt_to_income_ratio", "risk_label", "predicted_risk",
+        ).orderBy("loan_id", "applicant_name").limit(20),
+        "high_risk": scored.where(F.col("predicted_risk") == "HIGH").select(
+            "applicant_name", "income", "credit_score", "previous_defaults", "loan_amount", "state"
+        ),
+        "by_state": summary_by(scored, "state"),
+        "by_purpose": summary_by(scored, "loan_purpose"),
+    }
+    for name, report in reports.items():
+        csv.write_snapshot(report if name == "high_risk" else report.coalesce(1), f"{run.reports_path}/{name}")
+    csv.write_snapshot(scored.select(*RESULT_COLUMNS), run.results_path)
     return run
 
 
@@ -208,6 +213,12 @@ def star_schema_rows(spark: SparkSession) -> DataFrame:
     return joined.select(*RESULT_COLUMNS)
 
 
+def warehouse_risk_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the scored portfolio, then count fact rows per predicted risk by table name."""
+    warehouse_fact_load(spark, folder)
+    return predicted_risk_counts(spark)
+
+
 def predicted_risk_counts(spark: SparkSession) -> DataFrame:
     """Fact rows per predicted risk, queried by database and table name."""
     return spark.sql(

@@ -203,3 +203,17 @@ SOURCE_NULL_PROFILE_SQL = " UNION ALL ".join(
     for table in PORTFOLIO_TABLES
     for field in SOURCE_SCHEMAS[table].fields
 )
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per source table, repeats included (Parquet answers from file metadata)."""
+    parts = [
+        read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name in REPEAT_CHECKED_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {name}" for name in REPEAT_CHECKED_TABLES
+)

@@ -72,6 +72,8 @@ def test_scoring_job_and_warehouse(spark, folder):
     assert results.columns == b.RESULT_COLUMNS
     assert results.where(~F.col("predicted_risk").isin("HIGH", "MEDIUM", "LOW")).count() == 0
 
+    counts = {r["predicted_risk"]: r["n"] for r in b.warehouse_risk_counts(spark, folder).collect()}
+    assert sum(counts.values()) == usable
     fact = b.warehouse_fact_load(spark, folder)
     again = b.warehouse_fact_load(spark, folder)
     assert again.count() == usable

@@ -25,6 +25,7 @@ CASES = [
     (dq.history_report_conflicts, dq.HISTORY_REPORT_CONFLICTS_SQL),
     (dq.category_spelling_variants, dq.CATEGORY_SPELLING_VARIANTS_SQL),
     (dq.source_null_profile, dq.SOURCE_NULL_PROFILE_SQL),
+    (dq.table_row_counts, dq.TABLE_ROW_COUNTS_SQL),
 ]
 
 
