@@ -106,7 +106,12 @@ def run_scoring_job(
         quarantine_path=f"{output_root}/quarantine",
         reports_path=f"{output_root}/reports",
     )
-    sources = read_landed(spark, landing_root)
+    # Parse the landed CSV once into typed Parquet; every later pass reads
+    # only the columns it needs from there instead of re-parsing text.
+    sources = {}
+    for name, landed in read_landed(spark, landing_root).items():
+        landed.write.mode("overwrite").parquet(f"{output_root}/staged/{name}")
+        sources[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{output_root}/staged/{name}")
     applicants, loans, history = (sources[n] for n in PORTFOLIO_TABLES)
 
     profile = [row for name, df in sources.items() for row in null_profile(name, df).collect()]
@@ -117,11 +122,20 @@ def run_scoring_job(
     run.row_counts["portfolio"] = int(joined or 0)
     log.info("row counts: %s", run.row_counts)
 
-    portfolio = pf.build_portfolio(applicants, loans, history).withColumn("risk_label", rule_risk_label())
-    quarantine = pf.quarantined_rows(portfolio)
-    quarantine.write.mode("overwrite").parquet(run.quarantine_path)
+    # The labelled portfolio is built (one shuffle of the loan book) and
+    # written once; quarantine, training and scoring all read it back.
+    portfolio_path = f"{output_root}/portfolio"
+    (
+        pf.build_portfolio(applicants, loans, history)
+        .withColumn("risk_label", rule_risk_label())
+        .withColumn("reason", pf.missing_feature(types=dict(loans.dtypes + applicants.dtypes + history.dtypes)))
+        .write.mode("overwrite")
+        .parquet(portfolio_path)
+    )
+    portfolio = spark.read.parquet(portfolio_path)
+    portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(run.quarantine_path)
 
-    usable = with_split(pf.usable_rows(portfolio), seed=settings.seed)
+    usable = with_split(portfolio.where(F.col("reason").isNull()).drop("reason"), seed=settings.seed)
     fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), settings)
     save_risk_model(fitted, run.model_path)
     run.labels = fitted.labels

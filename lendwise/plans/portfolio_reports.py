@@ -169,12 +169,16 @@ PORTFOLIO_QUARANTINE_SQL = (
 
 
 def orphan_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Loans with no portfolio row and the first reason why."""
+    """Loans with no portfolio row and the first reason why.
+
+    Applicant and history keys are reduced to one presence row per key, so
+    the loan book meets a single small table in one salted join.
+    """
     applicants, loans, history = _sources(spark, folder)
-    has_applicant = applicants.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_a", F.lit(True))
-    has_history = history.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_h", F.lit(True))
-    flagged = salted_join(loans.select("loan_id", KEY), has_applicant, KEY, how="left", spread_by=["loan_id"])
-    flagged = salted_join(flagged, has_history, KEY, how="left", spread_by=["loan_id"])
+    has_applicant = applicants.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.lit(True).alias("_a"))
+    has_history = history.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.lit(True).alias("_h"))
+    presence = has_applicant.join(has_history, KEY, "full_outer")
+    flagged = salted_join(loans.select("loan_id", KEY), presence, KEY, how="left", spread_by=["loan_id"])
     reason = (
         F.when(F.col(KEY).isNull(), F.lit("null_applicant"))
         .when(F.col("_a").isNull(), F.lit("no_applicant"))
