@@ -118,8 +118,14 @@ def report_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
         .orderBy("loan_id")
         .limit(n)
     )
-    profiles = pf.applicant_profiles(applicants, history)
-    rows = first_loans.join(profiles, KEY).select(*PORTFOLIO_COLUMNS)
+    # At most n applicants are involved, so their keys are broadcast (a bound
+    # fixed by n) and only their applicant and history rows are joined.
+    wanted = F.broadcast(first_loans.select(KEY).distinct())
+    rows = (
+        first_loans.join(applicants.join(wanted, KEY, "left_semi"), KEY)
+        .join(history.join(wanted, KEY, "left_semi"), KEY)
+        .select(*PORTFOLIO_COLUMNS)
+    )
     columns = [
         "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount",
         "loan_purpose", "previous_defaults", "debt_to_income_ratio",

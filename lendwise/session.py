@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (for example the keys seen by de-duplication) lives in
+    # RocksDB on local disk with checkpointed changes, not in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -42,11 +47,19 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count (200 when unset or not numeric)."""
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    except ValueError:
-        return 200
+    """Partitions of a shuffle before AQE coalesces them (200 when unset or not numeric).
+
+    With AQE the initial partition number, when set, is what a hot key is
+    measured against.
+    """
+    for key in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        value = spark.conf.get(key, None)
+        if value:
+            try:
+                return max(1, int(value))
+            except ValueError:
+                continue
+    return 200
 
 
 def _is_local(spark: SparkSession) -> bool:
