@@ -16,17 +16,9 @@ from lendwise.functions.ratios import div_half_even
 from lendwise.functions.scorecard import ratio_columns, with_points, with_scorecard
 from lendwise.functions.text import canonical_text
 from lendwise.plans.sql_parts import half_even_sql
+from lendwise.schemas import SCORED_FORM_COLUMNS
 from lendwise.sources.tables import read_table
 
-#: The 23 exported columns of a scored application form, in order.
-SCORED_FORM_COLUMNS = [
-    "applicant_id", "applicant_name", "age", "gender", "state", "employment_type", "employment_years",
-    "annual_income", "loan_amount", "loan_purpose", "loan_tenure_months", "loan_grade", "credit_score",
-    "existing_loans", "missed_payments", "monthly_emi", "dti_ratio", "ltv_ratio", "collateral_value",
-    "bank", "risk_score", "risk_label", "default_flag",
-]
-
-
 def read_forms(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loan_applications")
 

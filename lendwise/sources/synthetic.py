@@ -1,0 +1,84 @@
+"""Synthetic application forms generated on the cluster.
+
+Each of ``n`` rows comes from ``spark.range``; every random draw is a seeded
+64-bit hash of (seed, column name, row id), so a row's values depend only on
+its id: the table is the same for any partition count or cluster size, and
+columns never share a random stream.  Integer ranges include both ends.
+After the draws, the ratios, scorecard, band and default flag are applied
+exactly as for real forms.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from lendwise.functions.scorecard import with_scorecard
+from lendwise.schemas import SCORED_FORM_COLUMNS
+
+# Category domains of generated forms, as in the original generator.
+EMPLOYMENT_TYPES = ["Salaried", "Self-Employed", "Business Owner", "Freelancer", "Government"]
+LOAN_PURPOSES = ["Home Loan", "Car Loan", "Education Loan", "Personal Loan", "Business Loan", "Medical Loan", "Gold Loan"]
+STATES = ["Tamil Nadu", "Karnataka", "Maharashtra", "Delhi", "Gujarat", "Rajasthan", "Uttar Pradesh", "West Bengal"]
+BANKS = ["SBI", "HDFC", "ICICI", "Axis Bank", "Bank of Baroda", "Canara Bank", "Punjab National Bank", "Kotak Mahindra"]
+TENURES_MONTHS = [12, 24, 36, 48, 60, 84, 120]
+LOAN_GRADES = ["A", "B", "C", "D", "E"]
+GENDERS = ["Male", "Female"]
+
+# Invented name parts; a full name is one of each.
+FIRST_NAMES = ["Asha", "Ravi", "Meena", "Karan", "Divya", "Arjun", "Lakshmi", "Vikram", "Nisha", "Suresh", "Priya", "Manoj"]
+LAST_NAMES = ["Rao", "Iyer", "Shah", "Nair", "Das", "Menon", "Patel", "Reddy", "Singh", "Kulkarni", "Bose", "Varma"]
+
+_FRACTION_BITS = 2**53
+
+
+def _hash(seed: int, name: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(name), F.col("id"))
+
+
+def uniform_int(seed: int, name: str, low: int, high: int) -> Column:
+    """A uniform integer in [low, high] drawn for column ``name``."""
+    return (F.lit(low) + F.pmod(_hash(seed, name), F.lit(high - low + 1))).cast("long")
+
+
+def uniform_real(seed: int, name: str, low: float, high: float) -> Column:
+    """A uniform real in [low, high) with 53 random bits."""
+    unit = F.pmod(_hash(seed, name), F.lit(_FRACTION_BITS)).cast("double") / float(_FRACTION_BITS)
+    return F.lit(low) + unit * F.lit(high - low)
+
+
+def pick(seed: int, name: str, values: list) -> Column:
+    """A uniform choice from a literal list."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), uniform_int(seed, name, 1, len(values)).cast("int"))
+
+
+def applicant_id_format(ordinal: Column) -> Column:
+    """``APP`` and the 1-based row number, zero-padded to at least six digits."""
+    return F.format_string("APP%06d", ordinal + 1)
+
+
+def generate_applications(spark: SparkSession, n: int = 100_000, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` scored application forms with the 23 exported columns."""
+    base = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    drawn = base.select(
+        applicant_id_format(F.col("id")).alias("applicant_id"),
+        F.concat_ws(" ", pick(seed, "first_name", FIRST_NAMES), pick(seed, "last_name", LAST_NAMES)).alias("applicant_name"),
+        uniform_int(seed, "age", 21, 65).cast("int").alias("age"),
+        pick(seed, "gender", GENDERS).alias("gender"),
+        pick(seed, "state", STATES).alias("state"),
+        pick(seed, "employment_type", EMPLOYMENT_TYPES).alias("employment_type"),
+        uniform_int(seed, "employment_years", 0, 30).cast("int").alias("employment_years"),
+        uniform_int(seed, "annual_income", 120_000, 5_000_000).alias("annual_income"),
+        uniform_int(seed, "loan_amount", 50_000, 5_000_000).alias("loan_amount"),
+        pick(seed, "loan_purpose", LOAN_PURPOSES).alias("loan_purpose"),
+        pick(seed, "loan_tenure_months", TENURES_MONTHS).cast("int").alias("loan_tenure_months"),
+        pick(seed, "loan_grade", LOAN_GRADES).alias("loan_grade"),
+        uniform_int(seed, "credit_score", 300, 900).cast("int").alias("credit_score"),
+        uniform_int(seed, "existing_loans", 0, 5).cast("int").alias("existing_loans"),
+        uniform_int(seed, "missed_payments", 0, 12).cast("int").alias("missed_payments"),
+        uniform_real(seed, "collateral_factor", 0.5, 2.0).alias("_factor"),
+        pick(seed, "bank", BANKS).alias("bank"),
+    )
+    with_collateral = drawn.withColumn(
+        "collateral_value", F.bround(F.col("loan_amount") * F.col("_factor"), 2)
+    ).drop("_factor")
+    return with_scorecard(with_collateral).select(*SCORED_FORM_COLUMNS)

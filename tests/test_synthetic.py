@@ -1,0 +1,53 @@
+"""Generated application forms: domains, determinism and scorecard consistency."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from lendwise.functions.scorecard import with_scorecard
+from lendwise.plans.scorecard_reports import SCORED_FORM_COLUMNS
+from lendwise.sources import synthetic as syn
+
+
+def test_columns_and_domains(spark):
+    df = syn.generate_applications(spark, 5000)
+    assert df.columns == SCORED_FORM_COLUMNS
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("applicant_id").alias("ids"),
+        F.min("age"), F.max("age"), F.min("annual_income"), F.max("annual_income"),
+        F.min("credit_score"), F.max("credit_score"), F.min("risk_score"), F.max("risk_score"),
+        F.min(F.col("collateral_value") / F.col("loan_amount")), F.max(F.col("collateral_value") / F.col("loan_amount")),
+    ).first()
+    assert stats["n"] == stats["ids"] == 5000
+    assert 21 <= stats[2] and stats[3] <= 65
+    assert 120000 <= stats[4] and stats[5] <= 5000000
+    assert 300 <= stats[6] and stats[7] <= 900
+    assert 0 <= stats[8] and stats[9] <= 15
+    assert 0.49 <= stats[10] and stats[11] <= 2.01
+    assert {r[0] for r in df.select("state").distinct().collect()} <= set(syn.STATES)
+    assert {r[0] for r in df.select("loan_tenure_months").distinct().collect()} == set(syn.TENURES_MONTHS)
+
+
+def test_same_rows_for_any_partitioning(spark):
+    one = syn.generate_applications(spark, 3000, partitions=1)
+    many = syn.generate_applications(spark, 3000, partitions=7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_columns_draw_independently(spark):
+    df = syn.generate_applications(spark, 2000)
+    corr = df.stat.corr("age", "employment_years")
+    assert abs(corr) < 0.1
+
+
+def test_identifier_padding(spark):
+    df = spark.createDataFrame([(0,), (999999,)], "id long")
+    assert [r[0] for r in df.select(syn.applicant_id_format(F.col("id"))).collect()] == ["APP000001", "APP1000000"]
+
+
+def test_scores_match_a_rescore(spark):
+    df = syn.generate_applications(spark, 2000)
+    inputs = df.drop("monthly_emi", "dti_ratio", "ltv_ratio", "risk_score", "risk_label", "default_flag")
+    rescored = with_scorecard(inputs).select(*SCORED_FORM_COLUMNS)
+    assert df.exceptAll(rescored).count() == 0
