@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_COLUMNS
+from lendwise.operators import portfolio as pf
+from lendwise.schemas import APPLICANT_COLUMNS, CATEGORY_FEATURES, HISTORY_COLUMNS, LOAN_COLUMNS, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
 
 TRAIN, TEST = "train", "test"
 _BUCKETS = 10_000
@@ -42,26 +43,100 @@ def category_code_table(df: DataFrame, columns: list[str] | None = None) -> Data
     """
     columns = columns or list(CATEGORY_FEATURES)
     long = df.select(*columns).unpivot([], columns, "column_name", "value")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return codes_from_counts(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def label_code_table(df: DataFrame, label: str = "risk_label") -> DataFrame:
+    """risk_label, n and code: rank by row count from 0, ties by label name."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).where(F.col(label).isNotNull())
+    return label_codes_from_counts(counts, label)
+
+
+# ---------------------------------------------------------------------------
+# Dictionaries from per-applicant counts.
+#
+# A portfolio row is usable when none of its numeric features is null or NaN.
+# Each feature belongs to one source table, so a row is usable exactly when
+# its applicant row, loan row and history row are each usable on their own
+# features, and the usable rows of an applicant number a_u x m_u x h_u.
+# Counting codes this way never builds the applicant x loan x history rows.
+
+
+def usable_part(df: DataFrame, own_columns: list[str]) -> DataFrame:
+    """Rows of one source whose own numeric features are all present and not NaN."""
+    features = [c for c in NUMERIC_FEATURES if c in own_columns and c != "applicant_id"]
+    return df.where(pf.missing_feature(features, dict(df.dtypes)).isNull())
+
+
+def usable_parts(applicants: DataFrame, loans: DataFrame, history: DataFrame):
+    return (
+        usable_part(applicants, APPLICANT_COLUMNS),
+        usable_part(loans, LOAN_COLUMNS),
+        usable_part(history, HISTORY_COLUMNS),
+    )
+
+
+def usable_label_counts(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
+    """risk_label and n: usable portfolio rows per rule label."""
+    a, m, h = usable_parts(applicants, loans, history)
+    labels = pf.labelled_history(h).groupBy("applicant_id", "risk_label").agg(F.count(F.lit(1)).alias("h"))
+    per_key = pf.key_counts(a, "a").join(pf.key_counts(m, "m"), "applicant_id")
+    return (
+        labels.join(per_key, "applicant_id")
+        .groupBy("risk_label")
+        .agg(F.sum(F.col("a") * F.col("m") * F.col("h")).cast("long").alias("n"))
+    )
+
+
+def usable_category_counts(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
+    """column_name, value and n: usable portfolio rows per category value (null included)."""
+    a, m, h = usable_parts(applicants, loans, history)
+    a_n, m_n, h_n = pf.key_counts(a, "a"), pf.key_counts(m, "m"), pf.key_counts(h, "h")
+    applicant_cats = [c for c in CATEGORY_FEATURES if c in APPLICANT_COLUMNS]
+    loan_cats = [c for c in CATEGORY_FEATURES if c in LOAN_COLUMNS]
+    parts = []
+    if applicant_cats:
+        values = (
+            a.select("applicant_id", *applicant_cats)
+            .unpivot(["applicant_id"], applicant_cats, "column_name", "value")
+            .groupBy("applicant_id", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("c"))
+        )
+        parts.append(values.join(m_n, "applicant_id").join(h_n, "applicant_id").select(
+            "column_name", "value", (F.col("c") * F.col("m") * F.col("h")).alias("w")
+        ))
+    if loan_cats:
+        values = (
+            m.where(F.col("applicant_id").isNotNull())
+            .select("applicant_id", *loan_cats)
+            .unpivot(["applicant_id"], loan_cats, "column_name", "value")
+            .groupBy("applicant_id", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("c"))
+        )
+        parts.append(values.join(a_n, "applicant_id").join(h_n, "applicant_id").select(
+            "column_name", "value", (F.col("c") * F.col("a") * F.col("h")).alias("w")
+        ))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined.groupBy("column_name", "value").agg(F.sum("w").cast("long").alias("n"))
+
+
+def codes_from_counts(counts: DataFrame) -> DataFrame:
+    """column_name, value, n, code from per-value counts (see ``category_code_table``)."""
     seen = counts.where(F.col("value").isNotNull())
     ranked = seen.withColumn(
         "code",
         (F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())) - 1)
         .cast("int"),
     )
-    extra = (
-        counts.groupBy("column_name")
-        .agg(
-            F.count("value").cast("int").alias("code"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n"),
-        )
-        .select("column_name", F.lit(None).cast("string").alias("value"), "n", "code")
-    )
+    extra = counts.groupBy("column_name").agg(
+        F.count("value").cast("int").alias("code"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n"),
+    ).select("column_name", F.lit(None).cast("string").alias("value"), "n", "code")
     return ranked.select("column_name", "value", "n", "code").unionByName(extra)
 
 
-def label_code_table(df: DataFrame, label: str = "risk_label") -> DataFrame:
-    """risk_label, n and code: rank by row count from 0, ties by label name."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).where(F.col(label).isNotNull())
+def label_codes_from_counts(counts: DataFrame, label: str = "risk_label") -> DataFrame:
     order = Window.orderBy(F.col("n").desc(), F.col(label).asc())
     return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))

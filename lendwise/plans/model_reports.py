@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lendwise.functions.rules import fixed_order_risk, label_severity, rule_risk_label, severity_label
 from lendwise.operators import portfolio as pf
-from lendwise.operators.features import TEST, TRAIN, category_code_table, label_code_table, with_split
+from lendwise.operators.features import (
+    TEST,
+    TRAIN,
+    codes_from_counts,
+    label_codes_from_counts,
+    usable_category_counts,
+    usable_label_counts,
+    with_split,
+)
 from lendwise.operators.forest import (
     DEFAULT_FOREST,
     FittedRiskModel,
@@ -62,10 +70,16 @@ def model_folder(spark: SparkSession, folder: str, name: str = "risk_model") ->
 # Codes and vectors
 
 
+def _portfolio_sources(spark: SparkSession, folder: str):
+    return read_sources(spark, folder, "loan_applicants", "loan_details", "loan_history")
+
+
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequency codes of gender, employment_type, education and loan_purpose over usable rows."""
-    usable = pf.usable_rows(labelled_portfolio(spark, folder))
-    return category_code_table(usable)
+    """Frequency codes of gender, employment_type, education and loan_purpose over usable rows.
+
+    Counted from per-applicant counts, without building the portfolio rows.
+    """
+    return codes_from_counts(usable_category_counts(*_portfolio_sources(spark, folder)))
 
 
 _CATEGORY_VALUES_SQL = " UNION ALL ".join(
@@ -86,9 +100,12 @@ CATEGORY_CODES_SQL = (
 
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule labels coded by frequency over usable rows: the model's class numbers."""
-    usable = pf.usable_rows(labelled_portfolio(spark, folder))
-    return label_code_table(usable).select("risk_label", "n", "code")
+    """Rule labels coded by frequency over usable rows: the model's class numbers.
+
+    Counted from per-applicant counts, without building the portfolio rows.
+    """
+    counts = usable_label_counts(*_portfolio_sources(spark, folder))
+    return label_codes_from_counts(counts).select("risk_label", "n", "code")
 
 
 LABEL_CODES_SQL = (
