@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from lendwise.functions.dates import utc_month
 from lendwise.functions.rules import rule_risk_label, severity_label
 from lendwise.operators import portfolio as pf
 from lendwise.operators.joins import salted_join
@@ -447,7 +448,7 @@ RISK_ROLLUP_STATE_PURPOSE_SQL = (
 def monthly_rule_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio rows per calendar month of application (UTC) and rule label."""
     applicants, loans, history = _sources(spark, folder)
-    months = pf.key_counts(loans.withColumn("month", F.trunc("applied_at", "month")), "m", "month")
+    months = pf.key_counts(loans.withColumn("month", utc_month("applied_at")), "m", "month")
     weights = pf.label_weights(applicants, history)
     return (
         months.join(weights, KEY)

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lendwise.functions.dates import utc_date
 from lendwise.functions.scorecard import with_scorecard
 from lendwise.plans.scorecard_reports import SCORED_FORMS_SQL
 from lendwise.session import job_folder
@@ -72,7 +73,7 @@ def daily_count_stream(forms: DataFrame, output: str, checkpoint: str, lateness:
         scored.withWatermark("submitted_at", lateness)
         .groupBy(F.window("submitted_at", "1 day"), "risk_label")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "risk_label", "n")
+        .select(utc_date(F.col("window.start")).alias("day"), "risk_label", "n")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
     return run_until_caught_up(writer, checkpoint)

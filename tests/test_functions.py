@@ -139,3 +139,53 @@ def test_dti_uses_rounded_instalment(spark):
     df = spark.createDataFrame([(50019, 24, 120000)], "loan_amount long, loan_tenure_months int, annual_income long")
     emi, dti = df.select(monthly_emi(), dti_ratio()).first()
     assert emi == 2084.12 and math.isclose(dti, 0.2084)
+
+
+def test_utc_dates_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from lendwise.functions.dates import utc_date, utc_month
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 2025-03-01 03:00 UTC is still February in Los Angeles.
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 3, 0, tzinfo=dt.timezone.utc),)], "ts timestamp")
+        day, month = df.select(utc_date("ts"), utc_month("ts")).first()
+        assert (day, month) == (dt.date(2025, 3, 1), dt.date(2025, 3, 1))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    credit=st.integers(250, 950),
+    missed=st.integers(0, 14),
+    existing=st.integers(0, 6),
+    years=st.integers(0, 30),
+    amount=st.integers(50_000, 5_000_000),
+    income=st.integers(120_000, 5_000_000),
+    worse=st.sampled_from(["credit", "missed", "existing", "years", "amount", "income"]),
+)
+def test_worsening_one_input_never_lowers_the_score(spark, credit, missed, existing, years, amount, income, worse):
+    row = dict(credit_score=credit, missed_payments=missed, existing_loans=existing, employment_years=years,
+               loan_amount=amount, loan_tenure_months=36, annual_income=income)
+    bumped = dict(row)
+    if worse == "credit":
+        bumped["credit_score"] = credit - 60
+    elif worse == "missed":
+        bumped["missed_payments"] = missed + 2
+    elif worse == "existing":
+        bumped["existing_loans"] = existing + 1
+    elif worse == "years":
+        bumped["employment_years"] = max(0, years - 1)
+    elif worse == "amount":
+        bumped["loan_amount"] = amount * 2
+    else:
+        bumped["annual_income"] = max(1, income // 2)
+    schema = ("credit_score int, missed_payments int, existing_loans int, employment_years int, "
+              "loan_amount long, loan_tenure_months int, annual_income long")
+    cols = ["credit_score", "missed_payments", "existing_loans", "employment_years", "loan_amount", "loan_tenure_months", "annual_income"]
+    df = spark.createDataFrame([tuple(row[c] for c in cols), tuple(bumped[c] for c in cols)], schema)
+    before, after = [r[0] for r in with_scorecard(df).select("risk_score").collect()]
+    assert after >= before
