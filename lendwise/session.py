@@ -92,6 +92,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Layout version of stored job outputs.  Stream checkpoints and saved models
+#: are only resumed by code that wrote them; a change to a stream's plan or to
+#: the model's stages bumps this, so old state is never read by new code.
+STORAGE_LAYOUT = "v1"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder below the shared root for one job's outputs."""
-    return "/".join([shared_root(spark), "lendwise", *parts])
+    return "/".join([shared_root(spark), "lendwise", STORAGE_LAYOUT, *parts])
