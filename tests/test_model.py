@@ -95,3 +95,17 @@ def test_exposure_totals_do_not_depend_on_the_model(spark, tables_root):
     usable = m.usable_portfolio(spark, folder).select("loan_id", "loan_amount").distinct()
     assert sum(r["loans"] for r in rows) == usable.count()
     assert sum(r["amount"] for r in rows) == usable.agg(F.sum("loan_amount")).first()[0]
+
+
+def test_unseen_and_null_categories_score_without_failing(spark, trained):
+    _, usable, fitted = trained
+    base = usable.drop("risk_label", "split").limit(3)
+    # Made-up category spellings never seen in training, and nulls.
+    odd = base.withColumns({
+        "gender": F.lit("Unlisted"),
+        "employment_type": F.lit(None).cast("string"),
+        "education": F.lit("Self-taught"),
+        "loan_purpose": F.lit(None).cast("string"),
+    })
+    rows = score(fitted, odd).select("predicted_risk").collect()
+    assert len(rows) == 3 and all(r[0] in ("HIGH", "MEDIUM", "LOW") for r in rows)

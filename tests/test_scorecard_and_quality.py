@@ -43,3 +43,19 @@ def test_distribution_is_ordered(spark, tables_root):
     got = rows_of_spark(sc.scorecard_distribution(spark, folder))
     want = rows_of_sql(duck(folder), sc.SCORECARD_DISTRIBUTION_SQL)
     assert_same_rows(got, want, ordered=True)
+
+
+def test_null_key_fails_validation(spark, tables_root, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lendwise.sources.tables import read_table
+
+    folder = f"{tables_root}/sf0.001"
+    for name in ("loan_applicants", "loan_details", "loan_history"):
+        df = read_table(spark, folder, name)
+        if name == "loan_history":
+            # One made-up report whose key went missing in the extract.
+            df = df.unionByName(df.limit(1).withColumn("applicant_id", F.lit(None).cast("long")))
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    with pytest.raises(dq.ValidationError, match="loan_history.applicant_id"):
+        dq.source_null_profile(spark, scratch_dir)
