@@ -24,14 +24,14 @@ import hashlib
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from lendwise.functions.rules import rule_risk_label
 from lendwise.functions.scorecard import with_scorecard
 from lendwise.operators import portfolio as pf
 from lendwise.operators.features import TEST, TRAIN, with_split
 from lendwise.operators.forest import DEFAULT_FOREST, ForestSettings, fit_risk_model, load_risk_model, save_risk_model, score
-from lendwise.plans.data_quality import null_profile, validate_profile
+from lendwise.plans.data_quality import null_profile_columns, profile_rows, validate_profile
 from lendwise.plans.model_reports import accuracy_of, summary_by
 from lendwise.plans.scorecard_reports import SCORED_FORM_COLUMNS, SCORED_FORM_TABLE_SQL, band_counts, default_rate_of
 from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
@@ -60,14 +60,16 @@ def land_sources(
 ) -> DataFrame:
     """Write each source whole to ``<landing_root>/<table>`` and count its rows.
 
-    Counts come from the source (Parquet answers ``count`` from file
-    metadata), and equal the number of data lines written.  Any read or
-    write error propagates and fails the run.
+    Rows are counted by an observation on the write itself, so the count is
+    the number of data lines written, in the same pass and consistent even
+    when the source changes between reads.  Any read or write error
+    propagates and fails the run.
     """
     counts = []
     for name, df in sources.items():
-        csv.write_snapshot(df, f"{landing_root}/{name}")
-        counts.append((name, df.count()))
+        written = Observation(f"landed_{name}")
+        csv.write_snapshot(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{landing_root}/{name}")
+        counts.append((name, int(written.get["rows"])))
         log.info("landed %s: %d rows", name, counts[-1][1])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -107,14 +109,17 @@ def run_scoring_job(
         reports_path=f"{output_root}/reports",
     )
     # Parse the landed CSV once into typed Parquet; every later pass reads
-    # only the columns it needs from there instead of re-parsing text.
-    sources = {}
+    # only the columns it needs from there instead of re-parsing text.  The
+    # null profile is observed on that same write.
+    sources, profile = {}, []
     for name, landed in read_landed(spark, landing_root).items():
-        landed.write.mode("overwrite").parquet(f"{output_root}/staged/{name}")
+        observed = Observation(f"profile_{name}")
+        landed.observe(observed, *null_profile_columns(landed)).write.mode("overwrite").parquet(
+            f"{output_root}/staged/{name}"
+        )
+        profile += profile_rows(name, landed, observed.get)
         sources[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{output_root}/staged/{name}")
     applicants, loans, history = (sources[n] for n in PORTFOLIO_TABLES)
-
-    profile = [row for name, df in sources.items() for row in null_profile(name, df).collect()]
     validate_profile(profile)
     for row in profile:
         run.row_counts[row["table_name"]] = row["rows"]

@@ -140,6 +140,30 @@ KEY_COLUMNS = {
 }
 
 
+def null_profile_columns(df: DataFrame) -> list:
+    """Aggregates giving rows, and nulls and NaN values per column, of ``df``."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for field in df.schema.fields:
+        aggs.append(F.count(F.when(F.col(field.name).isNull(), 1)).alias(f"n_{field.name}"))
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            aggs.append(F.count(F.when(F.isnan(field.name), 1)).alias(f"x_{field.name}"))
+    return aggs
+
+
+def profile_rows(name: str, df: DataFrame, values: dict) -> list[dict]:
+    """Profile rows (as dicts) from the values of ``null_profile_columns``."""
+    return [
+        {
+            "table_name": name,
+            "column_name": f.name,
+            "rows": values["_rows"],
+            "nulls": values[f"n_{f.name}"],
+            "nans": values.get(f"x_{f.name}", 0),
+        }
+        for f in df.schema.fields
+    ]
+
+
 def null_profile(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: rows, nulls and NaN values (doubles only)."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
