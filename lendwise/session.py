@@ -25,6 +25,24 @@ DEFAULT_CONF = {
 }
 
 
+def settings_for_input(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Partition settings sized to the input.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each so a
+    task's data fits an executor's memory share; AQE starts from that many
+    shuffle partitions and merges the small ones at runtime.  For 100 TB of
+    input this gives about 400,000 initial partitions.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "lendwise",
     master: str | None = None,
