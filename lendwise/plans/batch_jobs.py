@@ -123,20 +123,21 @@ def run_scoring_job(
     validate_profile(profile)
     for row in profile:
         run.row_counts[row["table_name"]] = row["rows"]
-    joined = pf.portfolio_keys(applicants, loans, history).agg(F.sum(F.col("a") * F.col("m") * F.col("n"))).first()[0]
-    run.row_counts["portfolio"] = int(joined or 0)
-    log.info("row counts: %s", run.row_counts)
 
     # The labelled portfolio is built (one shuffle of the loan book) and
     # written once; quarantine, training and scoring all read it back.
     portfolio_path = f"{output_root}/portfolio"
+    joined = Observation("portfolio_rows")
     (
         pf.build_portfolio(applicants, loans, history)
         .withColumn("risk_label", rule_risk_label())
         .withColumn("reason", pf.missing_feature(types=dict(loans.dtypes + applicants.dtypes + history.dtypes)))
+        .observe(joined, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .parquet(portfolio_path)
     )
+    run.row_counts["portfolio"] = int(joined.get["rows"])
+    log.info("row counts: %s", run.row_counts)
     portfolio = spark.read.parquet(portfolio_path)
     portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(run.quarantine_path)
 

@@ -110,3 +110,16 @@ def test_score_new_applicants_uses_saved_model(spark, folder):
     assert len(scored) == usable
     again = sorted(map(tuple, b.score_new_applicants(spark, folder).collect()))
     assert scored == again
+
+
+def test_scoring_run_reports_counts(spark, tables_root, scratch_dir):
+    folder = f"{tables_root}/sf0.001"
+    sources = {n: read_table(spark, folder, n) for n in PORTFOLIO_TABLES}
+    b.land_sources(spark, sources, f"{scratch_dir}/landing")
+    run = b.run_scoring_job(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    con = duck(folder)
+    assert run.row_counts["portfolio"] == rows_of_sql(con, q.PORTFOLIO_ROW_COUNT_SQL)[0][0]
+    for name in PORTFOLIO_TABLES:
+        assert run.row_counts[name] == rows_of_sql(con, f"SELECT count(*) FROM {name}")[0][0]
+    assert 0 <= run.accuracy_pct <= 100
+    assert set(run.labels) <= {"HIGH", "MEDIUM", "LOW"}
