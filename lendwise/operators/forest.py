@@ -35,6 +35,11 @@ class ForestSettings:
     max_depth: int = 5
     min_max_bins: int = 32
     label: str = "risk_label"
+    #: True when the training rows are read straight from a stored table.
+    #: File splits then fix each row's partition and order, so no shuffle is
+    #: needed for a reproducible forest, and re-reading is cheap enough that
+    #: the rows are not cached.  False when they come out of a join.
+    stored_input: bool = False
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -71,12 +76,16 @@ def feature_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
 
 
-def _stable_layout(df: DataFrame) -> DataFrame:
+def _layout(df: DataFrame, settings: ForestSettings) -> DataFrame:
     """Same rows in the same partitions and order on every run.
 
     Bootstrap sampling draws per partition in row order, so a fixed layout
-    makes the fitted forest reproducible for the same training rows.
+    makes the fitted forest reproducible for the same training rows.  Rows
+    read from a stored table already have one; rows coming out of a shuffle
+    are hash-partitioned and sorted to get one.
     """
+    if settings.stored_input:
+        return df
     partitions = shuffle_partitions(df.sparkSession)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != "features"])
     return df.repartition(partitions, "loan_id").sortWithinPartitions("loan_id", row_hash)
@@ -84,7 +93,8 @@ def _stable_layout(df: DataFrame) -> DataFrame:
 
 def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> FittedRiskModel:
     """Fit category coding, label coding, packing and the forest on ``train``."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    if not settings.stored_input:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         categories = category_indexer().fit(train)
         label_model = StringIndexer(
@@ -100,9 +110,10 @@ def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
             maxDepth=settings.max_depth,
             maxBins=max(settings.min_max_bins, widest),
             seed=settings.seed,
-        ).fit(_stable_layout(prepared.select("loan_id", "label", "features")))
+        ).fit(_layout(prepared.select("loan_id", "label", "features"), settings))
     finally:
-        train.unpersist()
+        if not settings.stored_input:
+            train.unpersist()
     labels = list(label_model.labels)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_risk", labels=labels)
     model = PipelineModel(stages=[categories, assembler, forest, decode])

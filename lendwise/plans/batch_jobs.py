@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -142,7 +142,8 @@ def run_scoring_job(
     portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(run.quarantine_path)
 
     usable = with_split(portfolio.where(F.col("reason").isNull()).drop("reason"), seed=settings.seed)
-    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), settings)
+    # The training rows are read from the stored portfolio table.
+    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), replace(settings, stored_input=True))
     save_risk_model(fitted, run.model_path)
     run.labels = fitted.labels
 

@@ -123,3 +123,15 @@ def test_scoring_run_reports_counts(spark, tables_root, scratch_dir):
         assert run.row_counts[name] == rows_of_sql(con, f"SELECT count(*) FROM {name}")[0][0]
     assert 0 <= run.accuracy_pct <= 100
     assert set(run.labels) <= {"HIGH", "MEDIUM", "LOW"}
+
+
+def test_scoring_runs_are_reproducible(spark, tables_root, scratch_dir):
+    folder = f"{tables_root}/sf0.001"
+    sources = {n: read_table(spark, folder, n) for n in PORTFOLIO_TABLES}
+    b.land_sources(spark, sources, f"{scratch_dir}/landing")
+    first = b.run_scoring_job(spark, f"{scratch_dir}/landing", f"{scratch_dir}/one")
+    second = b.run_scoring_job(spark, f"{scratch_dir}/landing", f"{scratch_dir}/two")
+    a = b.read_results(spark, first.results_path)
+    c = b.read_results(spark, second.results_path)
+    assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+    assert first.accuracy_pct == second.accuracy_pct
