@@ -88,3 +88,48 @@ def test_daily_counts_close_windows(spark, tables_root):
     total = counts.agg(F.sum("n")).first()[0]
     assert 0 < total <= read_table(spark, folder, "loan_applications").count()
     assert counts.groupBy("day", "risk_label").count().where("count > 1").count() == 0
+
+
+def test_incremental_scoring_scores_each_loan_once(spark, tables_root, scratch_dir):
+    import os
+
+    from lendwise.operators import portfolio as pf
+    from lendwise.operators.forest import score
+    from lendwise.plans import model_reports as m
+
+    folder = f"{tables_root}/sf0.001"
+    _, fitted = m.train_forest(spark, folder)
+    applicants = read_table(spark, folder, "loan_applicants")
+    history = read_table(spark, folder, "loan_history")
+    incoming = f"{scratch_dir}/incoming"
+    os.makedirs(incoming)
+    pieces = _split_loans(spark, folder, f"{scratch_dir}/pieces", 2)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+
+    _publish(spark, pieces[0], incoming, "loan_details_0.parquet")
+    ps.incremental_scoring_stream(stream_table(spark, incoming, "loan_details"), applicants, history, fitted, out, ck)
+    _publish(spark, pieces[1], incoming, "loan_details_1.parquet")
+    ps.incremental_scoring_stream(stream_table(spark, incoming, "loan_details"), applicants, history, fitted, out, ck)
+
+    got = spark.read.parquet(f"{out}/results").select("loan_id", "applicant_id", "risk_label", "predicted_risk")
+    loans = read_table(spark, folder, "loan_details")
+    usable = pf.usable_rows(pf.build_portfolio(applicants, loans, history).withColumn("risk_label", F.lit("x")))
+    want = score(fitted, usable.drop("risk_label")).select("loan_id", "applicant_id", "predicted_risk")
+    assert got.count() == want.count()
+    assert got.drop("risk_label").exceptAll(want).count() == 0
+    assert spark.read.parquet(f"{out}/results").select("batch_id").distinct().count() == 2
+
+
+def test_closed_days_equal_batch_counts(spark, tables_root):
+    folder = f"{tables_root}/sf0.01"
+    got = rows_of_spark(aps.streaming_daily_application_counts(spark, folder))
+    days = sorted({r[0] for r in got})
+    con = duck(folder)
+    sql = (
+        "SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, risk_label, CAST(count(*) AS BIGINT) AS n "
+        f"FROM ({aps.SCORED_FORMS_SQL}) s GROUP BY 1, 2"
+    )
+    want = [r for r in rows_of_sql(con, sql) if r[0] in set(days)]
+    assert_same_rows(got, want)
+    latest = con.sql("SELECT max(CAST(timezone('UTC', submitted_at) AS DATE)) FROM loan_applications").fetchall()[0][0]
+    assert days[-1] < latest
