@@ -19,7 +19,6 @@ from lendwise.operators.joins import salted_join
 from lendwise.plans.sql_parts import (
     LABELLED_PORTFOLIO_SQL,
     PORTFOLIO_SQL,
-    RULE_LABEL_SQL,
     SEVERITY_NAME_SQL,
     SEVERITY_SQL,
 )
