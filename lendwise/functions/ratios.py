@@ -56,3 +56,9 @@ def dti_ratio(
 def ltv_ratio(loan_amount: Column | str = "loan_amount", annual_income: Column | str = "annual_income") -> Column:
     """Amount / (3 x annual income), to 4 places; collateral is not used."""
     return div_half_even(_col(loan_amount).cast("long") * 10000, _col(annual_income).cast("long") * 3) / F.lit(10000.0)
+
+
+def percent_half_even(part: Column, whole: Column, places: int) -> Column:
+    """100 x part / whole, half to even to ``places`` decimals; null when whole is 0."""
+    scale = 10**places
+    return div_half_even(part.cast("long") * (100 * scale), whole) / F.lit(float(scale))

@@ -14,6 +14,7 @@ import hashlib
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lendwise.functions.ratios import percent_half_even
 from lendwise.functions.rules import fixed_order_risk, label_severity, rule_risk_label, severity_label
 from lendwise.operators import portfolio as pf
 from lendwise.operators.features import (
@@ -232,8 +233,6 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def accuracy_of(scored: DataFrame) -> DataFrame:
     """test_rows and accuracy_pct (2 places, half to even) of decoded predictions."""
-    from lendwise.plans.scorecard_reports import percent_half_even
-
     agree = F.count(F.when(F.col("predicted_risk") == F.col("risk_label"), 1))
     return scored.agg(F.count(F.lit(1)).alias("test_rows"), agree.alias("_agree")).select(
         "test_rows", percent_half_even(F.col("_agree"), F.col("test_rows"), 2).alias("accuracy_pct")
@@ -293,8 +292,6 @@ def risk_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_vs_prediction_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, how often the forest agrees with the rule label."""
-    from lendwise.plans.scorecard_reports import percent_half_even
-
     scored = portfolio_scores(spark, folder)
     agree = F.count(F.when(F.col("predicted_risk") == F.col("risk_label"), 1))
     return (

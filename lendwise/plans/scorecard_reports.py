@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from lendwise.functions.ratios import div_half_even
+from lendwise.functions.ratios import percent_half_even
 from lendwise.functions.scorecard import ratio_columns, with_points, with_scorecard
 from lendwise.functions.text import canonical_text
 from lendwise.plans.sql_parts import half_even_sql
@@ -27,12 +27,6 @@ def scored_forms(spark: SparkSession, folder: str) -> DataFrame:
     return with_scorecard(read_forms(spark, folder))
 
 
-def percent_half_even(part, whole, places: int) -> F.Column:
-    """100 x part / whole rounded half to even to ``places`` decimals; null when whole is 0."""
-    scale = 10**places
-    return div_half_even(part.cast("long") * (100 * scale), whole) / F.lit(float(scale))
-
-
 # ---------------------------------------------------------------------------
 # Plain SQL for the scorecard.
 
