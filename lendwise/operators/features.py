@@ -140,3 +140,26 @@ def codes_from_counts(counts: DataFrame) -> DataFrame:
 def label_codes_from_counts(counts: DataFrame, label: str = "risk_label") -> DataFrame:
     order = Window.orderBy(F.col("n").desc(), F.col(label).asc())
     return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+
+
+def code_columns(codes: DataFrame) -> dict[str, Column]:
+    """Column expressions mapping each category column to its code.
+
+    ``codes`` is a (column_name, value, n, code) table.  Its rows, one per
+    distinct category value (bounded by the categories, as in any indexer
+    model), become literal maps in the plan; a null or unseen value gets the
+    column's extra code.
+    """
+    entries: dict[str, dict] = {}
+    extra: dict[str, int] = {}
+    for row in codes.collect():
+        if row["value"] is None:
+            extra[row["column_name"]] = row["code"]
+        else:
+            entries.setdefault(row["column_name"], {})[row["value"]] = row["code"]
+    out = {}
+    for column, fallback in extra.items():
+        pairs = [F.lit(x) for value, code in sorted(entries.get(column, {}).items()) for x in (value, code)]
+        lookup = F.try_element_at(F.create_map(*pairs), F.col(column)) if pairs else F.lit(None)
+        out[column] = F.coalesce(lookup, F.lit(fallback)).cast("int")
+    return out

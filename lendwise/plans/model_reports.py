@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.ratios import percent_half_even
@@ -20,6 +19,7 @@ from lendwise.operators import portfolio as pf
 from lendwise.operators.features import (
     TEST,
     TRAIN,
+    code_columns,
     codes_from_counts,
     label_codes_from_counts,
     usable_category_counts,
@@ -30,8 +30,6 @@ from lendwise.operators.forest import (
     DEFAULT_FOREST,
     FittedRiskModel,
     ForestSettings,
-    category_indexer,
-    feature_assembler,
     fit_risk_model,
     save_risk_model,
     score,
@@ -131,11 +129,18 @@ DECODE_PREDICTION_SQL = (
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 17 model features of every usable row as an array of doubles."""
-    usable = pf.usable_rows(labelled_portfolio(spark, folder))
-    coded = category_indexer().fit(usable).transform(usable)
-    packed = feature_assembler().transform(coded)
-    return packed.select("loan_id", KEY, vector_to_array("features").alias("features"))
+    """The 17 model features of every usable row as an array of doubles.
+
+    Category codes come from per-applicant counts (``category_codes``), so
+    the portfolio rows are built once, for the vectors themselves.
+    """
+    applicants, loans, history = _portfolio_sources(spark, folder)
+    coding = code_columns(codes_from_counts(usable_category_counts(applicants, loans, history)))
+    usable = pf.usable_rows(pf.build_portfolio(applicants, loans, history))
+    features = [F.col(c).cast("double") for c in NUMERIC_FEATURES] + [
+        coding[c].cast("double") for c in CATEGORY_FEATURES
+    ]
+    return usable.select("loan_id", KEY, F.array(*features).alias("features"))
 
 
 FEATURE_VECTORS_SQL = (
