@@ -89,33 +89,36 @@ def usable_label_counts(applicants: DataFrame, loans: DataFrame, history: DataFr
 
 
 def usable_category_counts(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
-    """column_name, value and n: usable portfolio rows per category value (null included)."""
+    """column_name, value and n: usable portfolio rows per category value (null included).
+
+    One per-applicant table holds a_u, m_u and h_u.  Each usable applicant
+    row's categories weigh m_u x h_u, each usable loan's purpose a_u x h_u;
+    the weighted values are summed by (column, value), which Spark reduces
+    map-side to a handful of rows per task before the last shuffle.
+    """
     a, m, h = usable_parts(applicants, loans, history)
-    a_n, m_n, h_n = pf.key_counts(a, "a"), pf.key_counts(m, "m"), pf.key_counts(h, "h")
+    per_key = pf.key_counts(a, "a").join(pf.key_counts(m, "m"), "applicant_id").join(pf.key_counts(h, "h"), "applicant_id")
     applicant_cats = [c for c in CATEGORY_FEATURES if c in APPLICANT_COLUMNS]
     loan_cats = [c for c in CATEGORY_FEATURES if c in LOAN_COLUMNS]
     parts = []
     if applicant_cats:
-        values = (
-            a.select("applicant_id", *applicant_cats)
-            .unpivot(["applicant_id"], applicant_cats, "column_name", "value")
-            .groupBy("applicant_id", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("c"))
+        rows = a.select("applicant_id", *applicant_cats).join(per_key, "applicant_id")
+        parts.append(
+            rows.unpivot(["m", "h"], applicant_cats, "column_name", "value")
+            .select("column_name", "value", (F.col("m") * F.col("h")).alias("w"))
         )
-        parts.append(values.join(m_n, "applicant_id").join(h_n, "applicant_id").select(
-            "column_name", "value", (F.col("c") * F.col("m") * F.col("h")).alias("w")
-        ))
     if loan_cats:
-        values = (
+        per_loan_key = (
             m.where(F.col("applicant_id").isNotNull())
-            .select("applicant_id", *loan_cats)
-            .unpivot(["applicant_id"], loan_cats, "column_name", "value")
-            .groupBy("applicant_id", "column_name", "value")
+            .groupBy("applicant_id", *loan_cats)
             .agg(F.count(F.lit(1)).alias("c"))
+            .join(per_key, "applicant_id")
+        )
+        parts.append(
+            per_loan_key.withColumn("w", F.col("c") * F.col("a") * F.col("h"))
+            .unpivot(["w"], loan_cats, "column_name", "value")
+            .select("column_name", "value", "w")
         )
-        parts.append(values.join(a_n, "applicant_id").join(h_n, "applicant_id").select(
-            "column_name", "value", (F.col("c") * F.col("a") * F.col("h")).alias("w")
-        ))
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part)
