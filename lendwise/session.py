@@ -84,27 +84,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+#: Session setting naming the folder for lendwise outputs.  When unset, the
+#: shared folder of ``spark.checkpoint.dir`` is used.  Unlike that core
+#: setting it can be changed at runtime, for example to give one run its own
+#: subfolder of the shared folder.
+STORAGE_ROOT_KEY = "lendwise.storage.root"
+
 
-    Jobs keep their landed snapshots, models, stream checkpoints and
-    warehouse files below it, so every executor sees the same storage.  When
-    the setting is missing on a local session (tests, notebooks) a fresh
-    temporary folder is taken and registered; on a cluster the setting is
-    required, because a machine-local folder would not be shared.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that jobs keep their files in.
+
+    ``lendwise.storage.root`` when set, else the folder named by
+    ``spark.checkpoint.dir``.  Jobs keep their landed snapshots, models,
+    stream checkpoints and warehouse files below it, so every executor sees
+    the same storage.  When neither is set on a local session (tests,
+    notebooks) a fresh temporary folder is taken and registered; on a cluster
+    the setting is required, because a machine-local folder would not be
+    shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(STORAGE_ROOT_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         found = spark.sparkContext.getCheckpointDir()
         if found:
             root = os.path.dirname(found.rstrip("/"))
     if not root:
         if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="lendwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(STORAGE_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -52,8 +52,7 @@ def spark():
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    session.conf.set("lendwise.storage.root", os.path.join(scratch, "storage"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
