@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from lendwise.functions.scorecard import with_scorecard
 from lendwise.schemas import SCORED_FORM_COLUMNS
 
-# Category domains of generated forms, as in the original generator.
+# Category domains of generated forms: employment types, loan purposes, regions, lenders, tenures, grades, genders.
 EMPLOYMENT_TYPES = ["Salaried", "Self-Employed", "Business Owner", "Freelancer", "Government"]
 LOAN_PURPOSES = ["Home Loan", "Car Loan", "Education Loan", "Personal Loan", "Business Loan", "Medical Loan", "Gold Loan"]
 STATES = ["Tamil Nadu", "Karnataka", "Maharashtra", "Delhi", "Gujarat", "Rajasthan", "Uttar Pradesh", "West Bengal"]
