@@ -25,8 +25,14 @@ KEY = "applicant_id"
 
 
 def applicant_profiles(applicants: DataFrame, history: DataFrame, min_rows: int | None = None) -> DataFrame:
-    """Every applicant row paired with every history row of the same applicant."""
-    return salted_join(applicants, history, KEY, min_rows=min_rows)
+    """Every applicant row paired with every history row of the same applicant.
+
+    A hot applicant's rows are spread by their update time (never null), so
+    the salt reads one column and the other applicant columns can still be
+    pruned from the scan when a query does not need them.
+    """
+    spread = ["updated_at"] if "updated_at" in applicants.columns else None
+    return salted_join(applicants, history, KEY, spread_by=spread, min_rows=min_rows)
 
 
 def build_portfolio(
