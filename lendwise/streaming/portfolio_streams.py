@@ -48,34 +48,48 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 # Running counts per rule label
 
 
+def latest_totals(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """The totals written by the latest batch before ``before``, or None."""
+    try:
+        written = spark.read.parquet(path)
+    except Exception:
+        return None
+    last = written.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return written.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def band_count_stream(
     loans: DataFrame, applicants: DataFrame, history: DataFrame, output: str, checkpoint: str
 ):
     """Keep running portfolio row counts per rule label as loans arrive.
 
-    Each batch adds (loans per applicant in the batch) x (applicant rows x
-    history rows per label) to an increments table keyed by batch id; the
-    published counts are the sum of all increments, rewritten after every
-    batch.
+    Each batch's loans are counted per applicant (reduced before the
+    shuffle), weighted by (applicant rows x history rows per label), and
+    added to the totals of the previous batch.  The new totals are written
+    under the batch id, so a replayed batch recomputes the same totals from
+    the same predecessor, and are published to ``<output>/counts``.  Each
+    batch reads only the previous totals, a few rows, never the whole past.
     """
     weights = pf.label_weights(applicants, history)
-    increments_path = f"{output}/increments"
+    totals_path = f"{output}/totals"
     counts_path = f"{output}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        per_key = pf.key_counts(batch, "m")
+        spark = batch.sparkSession
         increments = (
-            per_key.join(weights, KEY)
+            pf.key_counts(batch, "m")
+            .join(weights, KEY)
             .groupBy("risk_label")
             .agg(F.sum(F.col("m") * F.col("w")).cast("long").alias("n"))
         )
-        write_batch(increments, increments_path, batch_id)
-        totals = (
-            batch.sparkSession.read.parquet(increments_path)
-            .groupBy("risk_label")
-            .agg(F.sum("n").cast("long").alias("n"))
-        )
-        totals.coalesce(1).write.mode("overwrite").parquet(counts_path)
+        previous = latest_totals(spark, totals_path, batch_id)
+        totals = increments if previous is None else previous.unionByName(increments)
+        totals = totals.groupBy("risk_label").agg(F.sum("n").cast("long").alias("n"))
+        write_batch(totals.coalesce(1), totals_path, batch_id)
+        latest = spark.read.parquet(totals_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        latest.coalesce(1).write.mode("overwrite").parquet(counts_path)
 
     writer = loans.writeStream.foreachBatch(process)
     return run_until_caught_up(writer, checkpoint)

@@ -71,7 +71,7 @@ def test_resume_after_stop_counts_each_loan_once(spark, tables_root, scratch_dir
 
     got = rows_of_spark(spark.read.parquet(f"{out}/counts"))
     assert_same_rows(got, rows_of_sql(duck(folder), q.RULE_RISK_DISTRIBUTION_SQL))
-    assert spark.read.parquet(f"{out}/increments").select("batch_id").distinct().count() == 3
+    assert spark.read.parquet(f"{out}/totals").select("batch_id").distinct().count() == 3
 
 
 def test_replayed_batch_replaces_its_partition(spark, scratch_dir):
