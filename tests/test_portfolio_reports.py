@@ -62,3 +62,14 @@ def test_salted_plan_matches_sql_when_hot_keys_split(spark, tables_root):
         assert sliced == sum(1 for r in want if r[0] == hot[0]["applicant_id"])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_scans_read_only_needed_columns(spark, tables_root):
+    import re
+
+    df = q.rule_risk_label_rows(spark, f"{tables_root}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = set(re.findall(r"ReadSchema: struct<([^>]*)>", plan))
+    read = {c.split(":")[0] for s in schemas for c in s.split(",")}
+    assert {"applicant_id", "loan_id", "credit_score", "previous_defaults", "debt_to_income_ratio"} <= read
+    assert not read & {"applicant_name", "income", "state", "loan_amount", "interest_rate", "on_time_payments"}
