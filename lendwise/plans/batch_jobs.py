@@ -158,9 +158,7 @@ def run_scoring_job(
     run.accuracy_pct = accuracy_of(scored.where(F.col("split") == TEST)).first()["accuracy_pct"]
     log.info("holdout accuracy: %s%%", run.accuracy_pct)
     reports = {
-        "rule_distribution": scored.unionByName(
-            spark.read.parquet(run.quarantine_path).drop("reason"), allowMissingColumns=True
-        ).groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
+        "rule_distribution": portfolio.groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
         "prediction_sample": scored.select(
             "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount", "loan_purpose",
             "previous_defaults", "debt_to_income_ratio", "risk_label", "predicted_risk",
@@ -172,6 +170,8 @@ def run_scoring_job(
         "by_purpose": summary_by(scored, "loan_purpose"),
     }
     for name, report in reports.items():
+        # Summaries are a few rows and go to one file; the high-risk list
+        # grows with the portfolio and keeps its partitions.
         csv.write_snapshot(report if name == "high_risk" else report.coalesce(1), f"{run.reports_path}/{name}")
     csv.write_snapshot(scored.select(*RESULT_COLUMNS), run.results_path)
     return run

@@ -135,3 +135,17 @@ def test_scoring_runs_are_reproducible(spark, tables_root, scratch_dir):
     c = b.read_results(spark, second.results_path)
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
     assert first.accuracy_pct == second.accuracy_pct
+
+
+def test_scoring_reports_are_written(spark, tables_root, scratch_dir):
+    folder = f"{tables_root}/sf0.001"
+    sources = {n: read_table(spark, folder, n) for n in PORTFOLIO_TABLES}
+    b.land_sources(spark, sources, f"{scratch_dir}/landing")
+    run = b.run_scoring_job(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("risk_label", StringType()), StructField("n", LongType())])
+    got = rows_of_spark(csv.read_snapshot(spark, f"{run.reports_path}/rule_distribution", schema))
+    assert_same_rows(got, rows_of_sql(duck(folder), q.RULE_RISK_DISTRIBUTION_SQL))
+    sample = spark.read.options(**csv.READ_OPTIONS).csv(f"{run.reports_path}/prediction_sample")
+    assert sample.count() == 20
