@@ -149,3 +149,15 @@ def test_scoring_reports_are_written(spark, tables_root, scratch_dir):
     assert_same_rows(got, rows_of_sql(duck(folder), q.RULE_RISK_DISTRIBUTION_SQL))
     sample = spark.read.options(**csv.READ_OPTIONS).csv(f"{run.reports_path}/prediction_sample")
     assert sample.count() == 20
+
+
+def test_command_line_daily_refresh(spark, tables_root, scratch_dir, capsys):
+    import json
+
+    from lendwise.__main__ import main
+
+    folder = f"{tables_root}/sf0.001"
+    assert main(["daily-refresh", "--tables", folder, "--root", scratch_dir, "--run-date", "2026-07-01"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    usable = rows_of_sql(duck(folder), f"SELECT count(*) FROM ({b.USABLE_PORTFOLIO_SQL}) u")[0][0]
+    assert sum(counts.values()) == usable
