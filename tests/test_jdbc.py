@@ -42,3 +42,19 @@ def test_portfolio_sources_over_jdbc(spark, tables_root):
         src = _storable(read_table(spark, folder, name))
         assert df.count() == src.count()
         assert src.exceptAll(df.select(*src.columns)).count() == 0
+
+
+def test_command_line_lands_from_a_database(spark, tables_root, scratch_dir, capsys):
+    import json
+
+    from lendwise.__main__ import main
+
+    url = _db()
+    folder = f"{tables_root}/sf0.001"
+    for name in ("loan_applicants", "loan_details", "loan_history"):
+        _storable(read_table(spark, folder, name)).write.jdbc(url, name, mode="overwrite", properties=DRIVER)
+    args = ["land", "--jdbc-url", url, "--jdbc-driver", DRIVER["driver"], "--landing", f"{scratch_dir}/landing"]
+    assert main(args) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    for name, n in counts.items():
+        assert n == read_table(spark, folder, name).count()
