@@ -40,3 +40,15 @@ def test_salted_join_is_exact_and_balanced(spark):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def test_salted_outer_semi_and_anti_joins_match_plain_joins(spark):
+    loans, people = _skewed(spark)
+    # Made-up gaps: drop every seventh person and add loans with null keys.
+    people = people.where(F.col("applicant_id") % 7 != 3)
+    loans = loans.unionByName(spark.range(10).select((F.col("id") + 10**6).alias("loan_id"), F.lit(None).cast("long").alias("applicant_id")))
+    for how in ("left", "left_semi", "left_anti"):
+        salted = salted_join(loans, people, "applicant_id", how=how, spread_by=["loan_id"], min_rows=1000)
+        plain = loans.join(people, "applicant_id", how)
+        assert salted.count() == plain.count(), how
+        assert salted.exceptAll(plain.select(*salted.columns)).count() == 0, how
