@@ -189,3 +189,15 @@ def test_worsening_one_input_never_lowers_the_score(spark, credit, missed, exist
     df = spark.createDataFrame([tuple(row[c] for c in cols), tuple(bumped[c] for c in cols)], schema)
     before, after = [r[0] for r in with_scorecard(df).select("risk_score").collect()]
     assert after >= before
+
+
+def test_percentages_round_half_to_even(spark):
+    from lendwise.functions.ratios import percent_half_even
+    from lendwise.session import settings_for_input
+
+    rows = [(1, 16, 6.2), (3, 16, 18.8), (1, 8, 12.5), (2, 3, 66.7), (0, 5, 0.0), (1, 0, None)]
+    df = spark.createDataFrame([r[:2] for r in rows], "part long, whole long")
+    got = [r[0] for r in df.select(percent_half_even(F.col("part"), F.col("whole"), 1)).collect()]
+    assert got == [r[2] for r in rows]
+    settings = settings_for_input(100 * 1024**4)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 409_600
