@@ -161,3 +161,21 @@ def test_command_line_daily_refresh(spark, tables_root, scratch_dir, capsys):
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     usable = rows_of_sql(duck(folder), f"SELECT count(*) FROM ({b.USABLE_PORTFOLIO_SQL}) u")[0][0]
     assert sum(counts.values()) == usable
+
+
+def test_command_line_land_score_and_scorecard(spark, tables_root, scratch_dir, capsys):
+    import json
+
+    from lendwise.__main__ import main
+
+    folder = f"{tables_root}/sf0.001"
+    assert main(["land", "--tables", folder, "--landing", f"{scratch_dir}/landing"]) == 0
+    assert main(["score", "--landing", f"{scratch_dir}/landing", "--output", f"{scratch_dir}/scoring"]) == 0
+    assert main(["scorecard", "--tables", folder, "--output", f"{scratch_dir}/scorecard"]) == 0
+    landed, scored, bands = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()[-3:]]
+    con = duck(folder)
+    assert scored["row_counts"]["portfolio"] == rows_of_sql(con, q.PORTFOLIO_ROW_COUNT_SQL)[0][0]
+    assert landed == {n: scored["row_counts"][n] for n in PORTFOLIO_TABLES}
+    from lendwise.plans import scorecard_reports as sc
+
+    assert bands == dict(rows_of_sql(con, sc.SCORECARD_DISTRIBUTION_SQL))
