@@ -112,12 +112,17 @@ def report_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """
     applicants, loans, history = _sources(spark, folder)
     keys = pf.portfolio_keys(applicants, loans, history).select(KEY)
-    first_loans = (
+    # Only (loan_id, applicant_id) moves through the semi-join; the full rows
+    # of the n winning loans are fetched afterwards by a broadcast of n ids.
+    first_ids = (
         loans.where(F.col(KEY).isNotNull())
+        .select("loan_id", KEY)
         .join(keys, KEY, "left_semi")
         .orderBy("loan_id")
         .limit(n)
+        .select("loan_id")
     )
+    first_loans = loans.join(F.broadcast(first_ids), "loan_id", "left_semi")
     # At most n applicants are involved, so their keys are broadcast (a bound
     # fixed by n) and only their applicant and history rows are joined.
     wanted = F.broadcast(first_loans.select(KEY).distinct())
