@@ -100,11 +100,16 @@ SCORECARD_POINTS_SQL = (
 
 
 def band_counts(scored: DataFrame) -> DataFrame:
-    """Forms per non-null band, most frequent first (ties by band name)."""
+    """Forms per non-null band, most frequent first (ties by band name).
+
+    There are at most three bands, so the counted rows are sorted in one
+    partition, without the sampling pass of a distributed sort.
+    """
     return (
         scored.where(F.col("risk_label").isNotNull())
         .groupBy("risk_label")
         .agg(F.count(F.lit(1)).alias("n"))
+        .coalesce(1)
         .orderBy(F.col("n").desc(), F.col("risk_label").asc())
     )
 
