@@ -73,3 +73,15 @@ def test_scans_read_only_needed_columns(spark, tables_root):
     read = {c.split(":")[0] for s in schemas for c in s.split(",")}
     assert {"applicant_id", "loan_id", "credit_score", "previous_defaults", "debt_to_income_ratio"} <= read
     assert not read & {"applicant_name", "income", "state", "loan_amount", "interest_rate", "on_time_payments"}
+
+
+def test_top_k_limits_rows_before_each_shuffle(spark, tables_root):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = q.top_high_risk_loans_by_state(spark, f"{tables_root}/sf0.01")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    assert len(partial) == 2
