@@ -179,3 +179,18 @@ def test_command_line_land_score_and_scorecard(spark, tables_root, scratch_dir,
     from lendwise.plans import scorecard_reports as sc
 
     assert bands == dict(rows_of_sql(con, sc.SCORECARD_DISTRIBUTION_SQL))
+
+
+def test_failed_refresh_keeps_the_published_fact_table(spark, tables_root, scratch_dir):
+    from lendwise.plans.data_quality import ValidationError
+
+    folder = f"{tables_root}/sf0.001"
+    good = {n: read_table(spark, folder, n) for n in PORTFOLIO_TABLES}
+    before = {r["predicted_risk"]: r["n"] for r in b.run_daily_refresh(spark, good, scratch_dir, dt.date(2026, 7, 1)).collect()}
+    history = good["loan_history"]
+    # A made-up report whose key went missing fails validation on the next day.
+    broken = dict(good, loan_history=history.unionByName(history.limit(1).withColumn("applicant_id", F.lit(None).cast("long"))))
+    with pytest.raises(ValidationError):
+        b.run_daily_refresh(spark, broken, scratch_dir, dt.date(2026, 7, 2))
+    after = {r["predicted_risk"]: r["n"] for r in b.predicted_risk_counts(spark).collect()}
+    assert after == before
