@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.session import shared_root
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other call gets."""
+    return f"{shared_root(spark)}/lendwise/llm/{name}-{uuid.uuid4().hex}"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and return the written table.
 
@@ -16,6 +21,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     executor is lost.  Each call writes a folder of its own.  The folders stay
     after the run, as returned DataFrames read them lazily.
     """
-    path = f"{shared_root(df.sparkSession)}/lendwise/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
