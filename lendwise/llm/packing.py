@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendwise.llm.words import chunks, scan, word_hashes
+from lendwise.llm.words import Words, chunks, scan, word_hashes
 from lendwise.sources.tables import read_table
 
 LENGTH = 4096
@@ -36,6 +37,9 @@ STEP = 256
 #: Bytes of text that are tokenised and packed together.
 CHUNK_BYTES = 8_000_000
 
+#: Words whose ids a Python process remembers.
+MOST_WORDS = 2_000_000
+
 _MARK = "<|endoftext|>"
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
@@ -62,21 +66,67 @@ def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ids, counts
 
 
-def token_stream(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class WordTable:
+    """Ids of the words met so far, by the words' hashes.
+
+    Most words of a text have been met before.  The table starts anew when it
+    holds more than ``MOST_WORDS``.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
+        """Encode those of the words at ``at`` that are new; ``hashes`` are theirs, each once."""
+        if len(self.hashes) > MOST_WORDS:
+            self._clear()
+        near = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        new = self.hashes[near] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
+        if not new.any():
+            return
+        data, at = words.data.tobytes(), at[new]
+        spelled = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+        ids, counts = _word_ids(self.tokenizer, spelled)
+        every = np.concatenate([self.hashes, hashes[new]])
+        order = np.argsort(every, kind="stable")
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
+        self.counts = np.concatenate([self.counts, counts])[order]
+        self.hashes, self.ids = every[order], np.concatenate([self.ids, ids])
+
+    def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each word's ids start, and how many it has."""
+        at = np.searchsorted(self.hashes, hashes)
+        return self.starts[at], self.counts[at]
+
+
+@lru_cache(maxsize=1)
+def word_table(tokenizer_json: str) -> WordTable:
+    """One table per Python process, for all its tasks."""
+    return WordTable(tokenizer_json)
+
+
+def token_stream(table: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all texts with their end tokens, where each text ends, and where sentences end.
 
     The tokenizer drops white space and never joins across it, so each
-    distinct word is encoded once.
+    distinct word is encoded by itself.
     """
     words = scan(texts)
     codes, distinct = pd.factorize(word_hashes(words))
     at = np.zeros(len(distinct), np.int64)
     at[codes[::-1]] = np.arange(len(codes))[::-1]
-    data = words.data.tobytes()
-    spelled = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-    ids, counts = _word_ids(tokenizer, spelled) if spelled else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
-    starts = np.append(np.cumsum(counts) - counts, len(ids))
-    ids, counts = np.append(ids, np.uint32(END_TOKEN)), np.append(counts, 1)
+    table.add(words, distinct, at)
+    starts, counts = table.of(distinct)
+    ids = np.append(table.ids, np.uint32(END_TOKEN))
+    starts, counts = np.append(starts, len(table.ids)), np.append(counts, 1)
     stream = np.insert(codes, words.first[1:], len(distinct))
     sizes = counts[stream]
     ends = np.cumsum(sizes)
@@ -129,13 +179,10 @@ def window_cuts(text_ends: np.ndarray, sentence_ends: np.ndarray, length: int =
 
 def _packer(tokenizer_json, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
+        table = word_table(tokenizer_json.value)
         sequence = TaskContext.get().partitionId() << 33
         for chunk in chunks(batches, "text", CHUNK_BYTES):
-            tokens, text_ends, sentence_ends = token_stream(tokenizer, chunk.column("text").combine_chunks())
+            tokens, text_ends, sentence_ends = token_stream(table, chunk.column("text").combine_chunks())
             ends = np.array(window_cuts(text_ends, sentence_ends, length))
             cuts = np.union1d(text_ends, ends)
             begins = np.append(0, cuts[:-1])
