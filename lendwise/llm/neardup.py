@@ -202,7 +202,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "classes",
     )
     compared = (
-        texts.join(_candidate_blocks(classes), "doc_id")
+        # The texts' side is dealt out unsorted, whatever the candidates' number.
+        texts.join(_candidate_blocks(classes).hint("shuffle_hash"), "doc_id")
         .repartition("component", "low", "high")
         .sortWithinPartitions("component", "low", "high")
         .mapInArrow(_compare(shingle_words, percent), "a long, b long")
