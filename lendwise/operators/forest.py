@@ -76,18 +76,15 @@ def feature_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
 
 
-def _layout(df: DataFrame, settings: ForestSettings) -> DataFrame:
+def _layout(df: DataFrame) -> DataFrame:
     """Same rows in the same partitions and order on every run.
 
     Bootstrap sampling draws per partition in row order, so a fixed layout
-    makes the fitted forest reproducible for the same training rows.  Rows
-    read from a stored table already have one; rows coming out of a shuffle
-    are hash-partitioned and sorted to get one.
+    makes the fitted forest depend on the training rows alone.  Ties of
+    loan and label are ordered by the feature values.
     """
-    if settings.stored_input:
-        return df
     partitions = shuffle_partitions(df.sparkSession)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != "features"])
+    row_hash = F.xxhash64(*[vector_to_array(F.col(c)) if c == "features" else F.col(c) for c in df.columns])
     return df.repartition(partitions, "loan_id").sortWithinPartitions("loan_id", row_hash)
 
 
@@ -110,7 +107,7 @@ def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
             maxDepth=settings.max_depth,
             maxBins=max(settings.min_max_bins, widest),
             seed=settings.seed,
-        ).fit(_layout(prepared.select("loan_id", "label", "features"), settings))
+        ).fit(_layout(prepared.select("loan_id", "label", "features")))
     finally:
         if not settings.stored_input:
             train.unpersist()

@@ -39,7 +39,7 @@ from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_TABLES, RESULT_COLUMNS
 from lendwise.session import job_folder
 from lendwise.sources import csv_snapshots as csv
 from lendwise.sources import warehouse as wh
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -349,11 +349,10 @@ def daily_risk_refresh(spark: SparkSession, folder: str, run_date: dt.date | Non
 def saved_scoring_model(spark: SparkSession, folder: str):
     """The model the scoring job saved for these tables (the job runs first if none is saved)."""
     root = job_folder(spark, "scoring", _tag(folder))
-    try:
-        return load_risk_model(f"{root}/output/model")
-    except Exception:
+    if not path_exists(spark, f"{root}/output/model"):
         run, _ = _scored_results(spark, folder)
         return load_risk_model(run.model_path)
+    return load_risk_model(f"{root}/output/model")
 
 
 def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:

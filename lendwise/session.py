@@ -120,7 +120,7 @@ def shared_root(spark: SparkSession) -> str:
 #: Layout version of stored job outputs.  Stream checkpoints and saved models
 #: are only resumed by code that wrote them; a change to a stream's plan or to
 #: the model's stages bumps this, so old state is never read by new code.
-STORAGE_LAYOUT = "v2"
+STORAGE_LAYOUT = "v3"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:

@@ -4,7 +4,6 @@
 * ``csv_snapshots`` - header CSV snapshot folders with a lossless round trip.
 * ``jdbc``          - partitioned, parallel reads from a relational database.
 * ``warehouse``     - catalog tables replaced in one step.
-* ``synthetic``     - distributed generation of scored application forms.
 """
 
 from lendwise.sources.tables import read_sources, read_table

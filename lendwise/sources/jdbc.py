@@ -16,17 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwise.schemas import PORTFOLIO_TABLES
 
 
+def bounds_query(table: str, column: str, quote: str = "") -> str:
+    """A subquery for the least and greatest value of a column."""
+    name = f"{quote}{column}{quote}"
+    return f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) bounds"
+
+
 def column_bounds(
-    spark: SparkSession, url: str, table: str, column: str, properties: dict, quote: str = '"'
+    spark: SparkSession, url: str, table: str, column: str, properties: dict, quote: str = ""
 ) -> tuple[int, int] | None:
     """MIN and MAX of ``column`` computed by the database.
 
-    ``quote`` quotes the column name: ANSI double quotes by default, a
-    backtick for MySQL.
+    ``quote`` quotes column names that need it: double quotes in standard SQL,
+    a backtick in MySQL, which reads double quotes as text.
     """
-    name = f"{quote}{column}{quote}"
-    query = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=properties).first()
+    row = spark.read.jdbc(url, bounds_query(table, column, quote), properties=properties).first()
     if row is None or row[0] is None:
         return None
     return int(row[0]), int(row[1])
@@ -42,7 +46,7 @@ def read_jdbc_table(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     fetch_size: int = 10_000,
-    quote: str = '"',
+    quote: str = "",
 ) -> DataFrame:
     """Every row and column of ``table``, read in parallel ranges of ``partition_column``."""
     props = {"fetchsize": str(fetch_size), **(properties or {})}

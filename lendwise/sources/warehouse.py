@@ -1,19 +1,18 @@
 """Catalog tables of the risk warehouse.
 
 ``publish_table`` replaces a table's contents in one step: the new rows are
-written to whichever of two storage slots the table is not reading, and
-only after that write has succeeded is the table pointed at the new slot
-(``ALTER TABLE ... SET LOCATION``, a metadata change).  Readers therefore see
+written to a folder of their own, and only after that write has succeeded is
+the table pointed at it (``ALTER TABLE ... SET LOCATION``, a metadata change).  Readers therefore see
 the old contents or the new ones, never a mix or a half-written table, and
-a failed run leaves the published table as it was.
+a failed run leaves the published table as it was.  Folders of earlier
+contents stay until the warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-SLOTS = ("slot=a", "slot=b")
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -35,9 +34,11 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     name = f"`{database}`.`{table}`"
     current = table_location(spark, name) or ""
     base = f"{root}/{database}.db/{table}"
-    slot = SLOTS[1] if current.rstrip("/").endswith(SLOTS[0]) else SLOTS[0]
-    target = f"{base}/{slot}"
-    df.write.mode("overwrite").parquet(target)
+    target = f"{base}/publish-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    if current and spark.table(name).schema != spark.read.parquet(target).schema:
+        spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+        current = ""
     if current:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
         spark.sql(f"REFRESH TABLE {name}")

@@ -82,4 +82,4 @@ def daily_count_stream(forms: DataFrame, output: str, checkpoint: str, lateness:
 def streaming_daily_application_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "streams", "daily_application_counts", _tag(folder))
     daily_count_stream(stream_table(spark, folder, "loan_applications"), f"{root}/counts", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    return spark.read.schema("day date, risk_label string, n long").parquet(f"{root}/counts")

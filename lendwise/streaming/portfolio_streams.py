@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from lendwise.functions.rules import rule_is_high, rule_risk_label
 from lendwise.operators import portfolio as pf
@@ -21,9 +22,9 @@ from lendwise.operators.joins import salted_join
 from lendwise.plans.batch_jobs import saved_scoring_model
 from lendwise.plans.portfolio_reports import RULE_RISK_DISTRIBUTION_SQL
 from lendwise.plans.sql_parts import LABELLED_PORTFOLIO_SQL
-from lendwise.schemas import RESULT_COLUMNS
+from lendwise.schemas import PORTFOLIO_TABLES, RESULT_COLUMNS, SOURCE_SCHEMAS
 from lendwise.session import job_folder
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import path_exists, read_table
 from lendwise.streaming.sources import run_until_caught_up, stream_table
 
 KEY = "applicant_id"
@@ -48,12 +49,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 # Running counts per rule label
 
 
+TOTALS = "risk_label string, n long, batch_id long"
+
+
 def latest_totals(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     """The totals written by the latest batch before ``before``, or None."""
-    try:
-        written = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    written = spark.read.schema(TOTALS).parquet(path)
     last = written.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -88,7 +91,7 @@ def band_count_stream(
         totals = increments if previous is None else previous.unionByName(increments)
         totals = totals.groupBy("risk_label").agg(F.sum("n").cast("long").alias("n"))
         write_batch(totals.coalesce(1), totals_path, batch_id)
-        latest = spark.read.parquet(totals_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        latest = spark.read.schema(TOTALS).parquet(totals_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         latest.coalesce(1).write.mode("overwrite").parquet(counts_path)
 
     writer = loans.writeStream.foreachBatch(process)
@@ -109,7 +112,7 @@ def streaming_rule_band_counts(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/output",
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(f"{root}/output/counts")
+    return spark.read.schema("risk_label string, n long").parquet(f"{root}/output/counts")
 
 
 # ---------------------------------------------------------------------------
@@ -152,7 +155,8 @@ def streaming_high_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/alerts",
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
+    types = {f.name: f for table in PORTFOLIO_TABLES for f in SOURCE_SCHEMAS[table]}
+    return spark.read.schema(StructType([types[c] for c in ALERT_COLUMNS])).parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

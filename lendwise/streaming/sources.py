@@ -8,15 +8,16 @@ from lendwise.schemas import SOURCE_SCHEMAS
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream; new files named ``<name>*.parquet`` in ``folder`` arrive as new rows.
+    """Read a table as a stream.
 
-    A file source needs a folder, so the table is selected by a glob on the
-    file name; files are taken in arrival order.
+    The table is ``<folder>/<name>.parquet``, one file or a folder of files.
+    Files that arrive later are named ``<name>_<number>.parquet`` beside it, or
+    are added to the table's folder.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,_[0-9]*.parquet}}")
 
 
 def run_until_caught_up(writer, checkpoint: str):

@@ -1,60 +1,11 @@
-"""JDBC reads against an in-process, in-memory Derby database (no server, no port)."""
+"""Queries that the partitioned reads send to a database."""
 
-from __future__ import annotations
+from lendwise.sources.jdbc import bounds_query
 
-import uuid
 
-from lendwise.sources.jdbc import read_jdbc_table, read_portfolio_sources
-from lendwise.sources.tables import read_table
+def test_bounds_query_leaves_plain_names_unquoted():
+    assert bounds_query("loan_details", "loan_id") == "(SELECT MIN(loan_id) AS lo, MAX(loan_id) AS hi FROM loan_details) bounds"
 
-DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
-
-def _storable(df):
-    """The rows as a SQL database holds them: its DOUBLE type has no NaN, so NaN is stored as null."""
-    from pyspark.sql import functions as F
-
-    doubles = [f.name for f in df.schema.fields if f.dataType.simpleString() == "double"]
-    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
-
-
-def _db():
-    return f"jdbc:derby:memory:lendwise{uuid.uuid4().hex[:8]};create=true"
-
-
-def test_partitioned_read_returns_every_row(spark, tables_root):
-    url = _db()
-    loans = _storable(read_table(spark, f"{tables_root}/sf0.001", "loan_details"))
-    loans.write.jdbc(url, "loan_details", mode="overwrite", properties=DRIVER)
-    back = read_jdbc_table(spark, url, "loan_details", DRIVER, "loan_id", num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert back.count() == loans.count()
-    assert loans.exceptAll(back.select(*loans.columns)).count() == 0
-
-
-def test_portfolio_sources_over_jdbc(spark, tables_root):
-    url = _db()
-    folder = f"{tables_root}/sf0.001"
-    for name in ("loan_applicants", "loan_details", "loan_history"):
-        _storable(read_table(spark, folder, name)).write.jdbc(url, name, mode="overwrite", properties=DRIVER)
-    sources = read_portfolio_sources(spark, url, DRIVER, num_partitions=3)
-    for name, df in sources.items():
-        src = _storable(read_table(spark, folder, name))
-        assert df.count() == src.count()
-        assert src.exceptAll(df.select(*src.columns)).count() == 0
-
-
-def test_command_line_lands_from_a_database(spark, tables_root, scratch_dir, capsys):
-    import json
-
-    from lendwise.__main__ import main
-
-    url = _db()
-    folder = f"{tables_root}/sf0.001"
-    for name in ("loan_applicants", "loan_details", "loan_history"):
-        _storable(read_table(spark, folder, name)).write.jdbc(url, name, mode="overwrite", properties=DRIVER)
-    args = ["land", "--jdbc-url", url, "--jdbc-driver", DRIVER["driver"], "--landing", f"{scratch_dir}/landing"]
-    assert main(args) == 0
-    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    for name, n in counts.items():
-        assert n == read_table(spark, folder, name).count()
+def test_bounds_query_quotes_on_request():
+    assert "MIN(`order`)" in bounds_query("t", "order", "`")

@@ -109,3 +109,16 @@ def test_unseen_and_null_categories_score_without_failing(spark, trained):
     })
     rows = score(fitted, odd).select("predicted_risk").collect()
     assert len(rows) == 3 and all(r[0] in ("HIGH", "MEDIUM", "LOW") for r in rows)
+
+
+def test_forest_does_not_depend_on_the_order_of_rows(spark, tables_root):
+    from pyspark.sql import functions as F
+
+    from lendwise.operators.forest import fit_risk_model, score
+    from lendwise.plans.model_reports import usable_portfolio
+
+    rows = usable_portfolio(spark, f"{tables_root}/odd").where("loan_id % 5 = 0").persist()
+    one, other = (fit_risk_model(rows.repartition(n, F.rand(n))) for n in (3, 5))
+    digest = lambda m: score(m, rows).agg(F.sum(F.xxhash64("loan_id", "prob_high", "prob_low").cast("decimal(38,0)"))).first()[0]
+    assert digest(one) == digest(other)
+    rows.unpersist()

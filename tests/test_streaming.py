@@ -133,3 +133,29 @@ def test_closed_days_equal_batch_counts(spark, tables_root):
     assert_same_rows(got, want)
     latest = con.sql("SELECT max(CAST(timezone('UTC', submitted_at) AS DATE)) FROM loan_applications").fetchall()[0][0]
     assert days[-1] < latest
+
+
+def test_folder_tables_stream_like_single_files(spark, small_dir, scratch_dir):
+    from lendwise.streaming.sources import run_until_caught_up, stream_table
+
+    loans = spark.read.parquet(f"{small_dir}/loan_details.parquet")
+    loans.repartition(3).write.parquet(f"{scratch_dir}/in/loan_details.parquet")
+    loans.limit(5).write.parquet(f"{scratch_dir}/in/loan_details_old.parquet")
+    for name, folder in (("file", small_dir), ("folder", f"{scratch_dir}/in")):
+        stream = stream_table(spark, folder, "loan_details")
+        writer = stream.writeStream.format("parquet").option("path", f"{scratch_dir}/{name}")
+        run_until_caught_up(writer, f"{scratch_dir}/{name}-checkpoint")
+        assert spark.read.parquet(f"{scratch_dir}/{name}").count() == loans.count()
+
+
+def test_alerts_without_any_high_risk_loan_are_empty(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lendwise.streaming import portfolio_streams
+
+    for name in ("loan_applicants", "loan_details"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    history = spark.read.parquet(f"{small_dir}/loan_history.parquet")
+    harmless = {"credit_score": F.lit(800), "previous_defaults": F.lit(0), "debt_to_income_ratio": F.lit(0.1)}
+    history.withColumns(harmless).write.parquet(f"{scratch_dir}/loan_history.parquet")
+    assert portfolio_streams.streaming_high_risk_alerts(spark, scratch_dir).count() == 0
