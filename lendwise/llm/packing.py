@@ -35,10 +35,10 @@ OTHER_CUT = 64
 STEP = 256
 
 #: Bytes of text that are tokenised and packed together.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 
 #: Words whose ids a Python process remembers.
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
 
 _MARK = "<|endoftext|>"
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)

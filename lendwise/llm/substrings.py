@@ -34,8 +34,8 @@ from lendwise.sources.tables import read_table
 PHRASE_WORDS = 8
 
 #: Bytes of text that a map task looks at together, and suffixes whose subtrees are built together.
-CHUNK_BYTES = 12_000_000
-SUBTREE_SUFFIXES = 2_000_000
+CHUNK_BYTES = 5_000_000
+SUBTREE_SUFFIXES = 1_000_000
 
 #: Bytes kept of a path's name; with the phrase's 64 bits before them.
 NAME_BYTES = 6
