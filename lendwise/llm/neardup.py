@@ -52,7 +52,7 @@ def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     shingles = window_hashes(hashes, size)
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        out.append(np.unique(shingles[a : b - size + 1]) if b - a >= size else window_hashes(hashes[a:b], b - a)[: b > a])
+        out.append(np.unique(shingles[a : b - size + 1]) if b - a >= size else window_hashes(hashes[a:b], b - a))
     return out
 
 

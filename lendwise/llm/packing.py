@@ -38,7 +38,7 @@ STEP = 256
 CHUNK_BYTES = 4_000_000
 
 #: Words whose ids a Python process remembers.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 
 _MARK = "<|endoftext|>"
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)

@@ -103,9 +103,9 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive values, in O(log size) passes.
 
     Windows are taken over the whole array; the caller leaves out those that
-    cross from one text into the next.
+    cross from one text into the next.  There are none of size zero.
     """
-    if len(hashes) < size:
+    if not 0 < size <= len(hashes):
         return np.zeros(0, np.uint64)
     total, done, block, length, left = None, 0, hashes, 1, size
     while left:
