@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendwise.operators import portfolio as pf
-from lendwise.schemas import APPLICANT_COLUMNS, CATEGORY_FEATURES, HISTORY_COLUMNS, LOAN_COLUMNS, NUMERIC_FEATURES, PORTFOLIO_COLUMNS
+from lendwise.schemas import APPLICANT_COLUMNS, CATEGORY_FEATURES, HISTORY_COLUMNS, LOAN_COLUMNS, NUMERIC_FEATURES
 
 TRAIN, TEST = "train", "test"
 _BUCKETS = 10_000
 
+#: Never null; together they name the loan, applicant record and report that a portfolio row was made from.
+SPLIT_COLUMNS = ["loan_id", "updated_at", "reported_at"]
+
 
 def split_bucket(columns: list[str], seed: int = 42) -> Column:
     """A bucket in [0, 10000) from a seeded 64-bit hash of the row's values.
@@ -24,12 +27,12 @@ def with_split(
     df: DataFrame,
     seed: int = 42,
     train_share: float = 0.8,
-    columns: list[str] | None = None,
+    columns: list[str] = SPLIT_COLUMNS,
     name: str = "split",
 ) -> DataFrame:
     """Tag each row 'train' or 'test'; rows are assigned one by one, not by applicant."""
     cut = int(round(train_share * _BUCKETS))
-    bucket = split_bucket(columns or [c for c in PORTFOLIO_COLUMNS if c in df.columns], seed)
+    bucket = split_bucket(columns, seed)
     return df.withColumn(name, F.when(bucket < cut, F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from lendwise.functions.rules import RISK_ORDER
-from lendwise.schemas import CATEGORY_FEATURES, FEATURE_COLUMNS
+from lendwise.schemas import CATEGORY_FEATURES, FEATURE_COLUMNS, FEATURE_NAMES
 from lendwise.session import shuffle_partitions
 
 
@@ -36,9 +36,8 @@ class ForestSettings:
     min_max_bins: int = 32
     label: str = "risk_label"
     #: True when the training rows are read straight from a stored table.
-    #: File splits then fix each row's partition and order, so no shuffle is
-    #: needed for a reproducible forest, and re-reading is cheap enough that
-    #: the rows are not cached.  False when they come out of a join.
+    #: Re-reading is then cheap enough that the rows are not cached.  False
+    #: when they come out of a join.
     stored_input: bool = False
 
 
@@ -90,6 +89,7 @@ def _layout(df: DataFrame) -> DataFrame:
 
 def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> FittedRiskModel:
     """Fit category coding, label coding, packing and the forest on ``train``."""
+    train = train.select("loan_id", *FEATURE_NAMES, settings.label)
     if not settings.stored_input:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -60,6 +60,7 @@ def salted_join(
     spread_by: Sequence[str] | None = None,
     min_rows: int | None = None,
     max_salts: int | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that splits the hot keys of ``large``.
 
@@ -70,15 +71,17 @@ def salted_join(
     ``spread_by`` names the columns hashed to pick a row's slice (default:
     every column of ``large``); a unique column spreads repeated rows too.
     The result has ``key`` once, then the other columns of ``large`` and of
-    ``small``.  Null keys match nothing, as in any inner join.
+    ``small``.  Null keys match nothing; where the join keeps their rows, they
+    are spread as well.  ``condition`` is a further test on a pair of rows, over
+    columns that only one side has.
     """
     partitions = shuffle_partitions(large.sparkSession)
     hot = F.broadcast(hot_keys(large, key, partitions, min_rows, max_salts))
     spread: list[Column] = [F.col(c) for c in (spread_by or large.columns)]
 
+    slices = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(F.col(_SALTS))
     large_salted = large.join(hot, key, "left").withColumn(
-        SALT,
-        F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread), F.col(_SALTS)).cast("int")),
+        SALT, F.when(slices.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread), slices).cast("int"))
     ).drop(_SALTS)
     small_salted = small.join(hot, key, "left").withColumn(
         SALT,
@@ -90,4 +93,8 @@ def salted_join(
     ).drop(_SALTS)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a salted join: {how}")
-    return large_salted.join(small_salted, [key, SALT], how).drop(SALT)
+    if condition is None:
+        return large_salted.join(small_salted, [key, SALT], how).drop(SALT)
+    renamed = small_salted.withColumnsRenamed({key: "_small_key", SALT: "_small_salt"})
+    pairs = (F.col(key) == F.col("_small_key")) & (F.col(SALT) == F.col("_small_salt")) & condition
+    return large_salted.join(renamed, pairs, how).drop(SALT, "_small_key", "_small_salt")

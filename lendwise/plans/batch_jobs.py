@@ -87,6 +87,7 @@ class ScoringRun:
     """What one scoring run produced."""
 
     results_path: str
+    scored_path: str
     model_path: str
     quarantine_path: str
     reports_path: str
@@ -104,6 +105,7 @@ def run_scoring_job(
     """Score the landed portfolio; outputs go below ``output_root`` (replaced on rerun)."""
     run = ScoringRun(
         results_path=f"{output_root}/results",
+        scored_path=f"{output_root}/scored",
         model_path=f"{output_root}/model",
         quarantine_path=f"{output_root}/quarantine",
         reports_path=f"{output_root}/reports",
@@ -150,14 +152,16 @@ def run_scoring_job(
     # The scored rows are written once to the output folder and every report
     # reads them back: this cuts the lineage (join, split, forest) so a lost
     # executor costs a re-read, not a re-join, and nothing is held in memory.
-    scored_path = f"{output_root}/scored"
     score(fitted, usable).drop("features", "probability", "rawPrediction", *CATEGORY_FEATURES.values()).write.mode(
         "overwrite"
-    ).parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    run.accuracy_pct = accuracy_of(scored.where(F.col("split") == TEST)).first()["accuracy_pct"]
+    ).parquet(run.scored_path)
+    scored = spark.read.parquet(run.scored_path)
+    accuracy = accuracy_of(scored.where(F.col("split") == TEST)).first()
+    run.accuracy_pct = accuracy["accuracy_pct"]
     log.info("holdout accuracy: %s%%", run.accuracy_pct)
     reports = {
+        "row_counts": spark.createDataFrame(list(run.row_counts.items()), "table_name string, row_count bigint"),
+        "accuracy": spark.createDataFrame([accuracy], "test_rows bigint, accuracy_pct double"),
         "rule_distribution": portfolio.groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
         "prediction_sample": scored.select(
             "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount", "loan_purpose",
@@ -177,6 +181,11 @@ def run_scoring_job(
     return run
 
 
+def scored_results(spark: SparkSession, run: ScoringRun) -> DataFrame:
+    """The rows of the export, read from the typed copy instead of from text."""
+    return spark.read.parquet(run.scored_path).select(*RESULT_COLUMNS)
+
+
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:
     """The exported 14-column results with their declared types."""
     return csv.read_snapshot(spark, results_path, RESULT_SCHEMA)
@@ -267,7 +276,7 @@ def run_daily_refresh(
     day = f"{root}/run_date={run_date.isoformat()}"
     land_sources(spark, sources, f"{day}/landing")
     run = run_scoring_job(spark, f"{day}/landing", f"{day}/scoring", settings)
-    publish_fact_table(spark, read_results(spark, run.results_path), f"{root}/warehouse")
+    publish_fact_table(spark, scored_results(spark, run), f"{root}/warehouse")
     return predicted_risk_counts(spark)
 
 
@@ -311,27 +320,26 @@ SOURCE_SNAPSHOT_LANDING_SQL = " UNION ALL ".join(
 )
 
 
-def _scored_results(spark: SparkSession, folder: str) -> tuple[ScoringRun, DataFrame]:
+def _scoring_run(spark: SparkSession, folder: str) -> ScoringRun:
     root = job_folder(spark, "scoring", _tag(folder))
     land_sources(spark, _portfolio_sources(spark, folder), f"{root}/landing")
-    run = run_scoring_job(spark, f"{root}/landing", f"{root}/output")
-    return run, read_results(spark, run.results_path)
+    return run_scoring_job(spark, f"{root}/landing", f"{root}/output")
 
 
 def loan_risk_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole scoring run; returns the exported 14-column results."""
-    return _scored_results(spark, folder)[1]
+    return read_results(spark, _scoring_run(spark, folder).results_path)
 
 
 def warehouse_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Score, then publish the results as loan_dw.fact_loan_risk; returns the table read by name."""
-    _, results = _scored_results(spark, folder)
+    results = scored_results(spark, _scoring_run(spark, folder))
     return publish_fact_table(spark, results, job_folder(spark, "warehouse"))
 
 
 def warehouse_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Score, then publish the star schema; returns the applicant dimension."""
-    _, results = _scored_results(spark, folder)
+    results = scored_results(spark, _scoring_run(spark, folder))
     publish_star_schema(spark, results, job_folder(spark, "warehouse"))
     return wh.read_table(spark, WAREHOUSE_DB, "dim_applicant").select(*APPLICANT_DIMENSION)
 
@@ -350,8 +358,7 @@ def saved_scoring_model(spark: SparkSession, folder: str):
     """The model the scoring job saved for these tables (the job runs first if none is saved)."""
     root = job_folder(spark, "scoring", _tag(folder))
     if not path_exists(spark, f"{root}/output/model"):
-        run, _ = _scored_results(spark, folder)
-        return load_risk_model(run.model_path)
+        return load_risk_model(_scoring_run(spark, folder).model_path)
     return load_risk_model(f"{root}/output/model")
 
 
@@ -367,6 +374,8 @@ def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     sources = _portfolio_sources(spark, folder)
     portfolio = pf.build_portfolio(*(sources[n] for n in PORTFOLIO_TABLES))
     out = f"{job_folder(spark, 'new_scores', _tag(folder))}"
+    portfolio.write.mode("overwrite").parquet(f"{out}/portfolio")
+    portfolio = spark.read.parquet(f"{out}/portfolio")
     pf.quarantined_rows(portfolio).write.mode("overwrite").parquet(f"{out}/quarantine")
     scored = score(fitted, pf.usable_rows(portfolio)).select("loan_id", "applicant_id", "predicted_risk")
     scored.write.mode("overwrite").parquet(f"{out}/scored")

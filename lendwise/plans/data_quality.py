@@ -32,27 +32,14 @@ def repeat_summary(name: str, df: DataFrame) -> DataFrame:
     Grouping by every column treats null as equal to null and NaN as equal
     to NaN, which is what an exact repeat means here.
     """
-    by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    totals = by_row.agg(
-        F.sum("_c").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.lit(None).cast("long").alias("repeated_keys"),
-    )
-    first = df.columns[0]
-    repeated = (
-        df.groupBy(first)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(
-            F.lit(None).cast("long").alias("rows"),
-            F.lit(None).cast("long").alias("distinct_rows"),
-            F.count(F.when(F.col("_c") > 1, 1)).alias("repeated_keys"),
-        )
-    )
-    return totals.unionByName(repeated).agg(
+    by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    by_key = by_row.groupBy(df.columns[0]).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    return by_key.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.max("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
-        F.coalesce(F.max("repeated_keys"), F.lit(0)).cast("long").alias("repeated_keys"),
+        total("_rows").alias("rows"),
+        total("_distinct").alias("distinct_rows"),
+        F.count(F.when(F.col("_rows") > 1, 1)).alias("repeated_keys"),
     )
 
 

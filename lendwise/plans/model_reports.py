@@ -3,18 +3,23 @@
 The usable portfolio (no null or NaN numeric feature) is split 80/20 by a
 seeded row hash; the forest is fitted on the training side
 (``operators.forest``) and scores the test side or every usable row.
-Scoring is a narrow per-row transform, so the only shuffles are the
-portfolio join itself and the small per-group counts of the reports.
+The usable portfolio is joined and written once per query; training and
+scoring read the columns they need from there.  Scoring is a narrow per-row
+transform, so the only other shuffles are the layout of the training rows and
+the small per-group counts of the reports.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.ratios import percent_half_even
 from lendwise.functions.rules import fixed_order_risk, label_severity, rule_risk_label, severity_label
+from lendwise.functions.text import canonical_text
 from lendwise.operators import portfolio as pf
 from lendwise.operators.features import (
     TEST,
@@ -53,9 +58,11 @@ def usable_portfolio(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 
 
 def train_forest(spark: SparkSession, folder: str, settings: ForestSettings = DEFAULT_FOREST):
-    """(usable rows with split, model fitted on the training side)."""
-    usable = usable_portfolio(spark, folder, settings.seed)
-    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), settings)
+    """(stored usable rows with split, model fitted on the training side)."""
+    path = job_folder(spark, "usable_portfolio", uuid.uuid4().hex)
+    usable_portfolio(spark, folder, settings.seed).write.parquet(path)
+    usable = spark.read.parquet(path)
+    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), replace(settings, stored_input=True))
     return usable, fitted
 
 
@@ -306,12 +313,29 @@ def rule_vs_prediction_by_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def loans_at_worst_prediction(scored: DataFrame) -> DataFrame:
+    """Each loan once: its worst predicted risk, its amount and its first state name in upper case."""
+    return (
+        scored.groupBy("loan_id")
+        .agg(
+            F.max(label_severity("predicted_risk")).alias("severity"),
+            F.first("loan_amount").alias("loan_amount"),
+            F.min(canonical_text("state")).alias("state"),
+        )
+        .withColumn("predicted_risk", severity_label("severity"))
+    )
+
+
+def _exposure(loans: DataFrame, *by: str) -> DataFrame:
+    amount = F.coalesce(F.sum("loan_amount"), F.lit(0)).cast("long")
+    return loans.groupBy(*by).agg(F.count(F.lit(1)).alias("loans"), amount.alias("amount"))
+
+
 def predicted_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct loans and amount per predicted risk, each loan at its worst prediction."""
-    scored = portfolio_scores(spark, folder)
-    per_loan = scored.groupBy("loan_id").agg(
-        F.max(label_severity("predicted_risk")).alias("severity"), F.first("loan_amount").alias("loan_amount")
-    )
-    return per_loan.groupBy(severity_label("severity").alias("predicted_risk")).agg(
-        F.count(F.lit(1)).alias("loans"), F.coalesce(F.sum("loan_amount"), F.lit(0)).cast("long").alias("amount")
-    )
+    return _exposure(loans_at_worst_prediction(portfolio_scores(spark, folder)), "predicted_risk")
+
+
+def exposure_by_predicted_band_and_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct loans and amount per state and predicted risk, for regional concentration reviews."""
+    return _exposure(loans_at_worst_prediction(portfolio_scores(spark, folder)), "state", "predicted_risk")

@@ -115,9 +115,7 @@ def report_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     # Only (loan_id, applicant_id) moves through the semi-join; the full rows
     # of the n winning loans are fetched afterwards by a broadcast of n ids.
     first_ids = (
-        loans.where(F.col(KEY).isNotNull())
-        .select("loan_id", KEY)
-        .join(keys, KEY, "left_semi")
+        salted_join(loans.where(F.col(KEY).isNotNull()).select("loan_id", KEY), keys, KEY, "left_semi", ["loan_id"])
         .orderBy("loan_id")
         .limit(n)
         .select("loan_id")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("loan_applicants", "loan_details", "loan_history", "loan_applications")
+TABLES = ("loan_applicants", "loan_details", "loan_history", "loan_applications", "loan_arrivals", "form_receipts")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
