@@ -37,9 +37,14 @@ NULL_MARK = "\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
+#: Most rows of one file.  Files with line breaks inside values cannot be split
+#: by their readers, so a large table is landed as many files.
+FILE_ROWS = 1_000_000
+
+
+def write_snapshot(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
     """Write ``df`` as a header CSV folder, replacing the folder's previous contents."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -36,6 +36,15 @@ def column_bounds(
     return int(row[0]), int(row[1])
 
 
+#: Key values that one range covers at most.
+RANGE_KEYS = 1_000_000
+
+
+def range_count(lowest: int, highest: int, at_least: int) -> int:
+    """Number of ranges for the keys from ``lowest`` to ``highest``; it grows with the table."""
+    return max(at_least, -(-(highest - lowest + 1) // RANGE_KEYS))
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -48,7 +57,10 @@ def read_jdbc_table(
     fetch_size: int = 10_000,
     quote: str = "",
 ) -> DataFrame:
-    """Every row and column of ``table``, read in parallel ranges of ``partition_column``."""
+    """Every row and column of ``table``, read in parallel ranges of ``partition_column``.
+
+    ``num_partitions`` is the least number of ranges; 1 reads the table in one task.
+    """
     props = {"fetchsize": str(fetch_size), **(properties or {})}
     if not partition_column or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
@@ -63,7 +75,7 @@ def read_jdbc_table(
         column=partition_column,
         lowerBound=lower_bound,
         upperBound=max(upper_bound, lower_bound + 1),
-        numPartitions=num_partitions,
+        numPartitions=range_count(lower_bound, upper_bound, num_partitions),
         properties=props,
     )
 

@@ -194,3 +194,30 @@ def test_failed_refresh_keeps_the_published_fact_table(spark, tables_root, scrat
         b.run_daily_refresh(spark, broken, scratch_dir, dt.date(2026, 7, 2))
     after = {r["predicted_risk"]: r["n"] for r in b.predicted_risk_counts(spark).collect()}
     assert after == before
+
+
+def test_large_snapshots_are_written_as_several_files(spark, tables_root, scratch_dir):
+    from lendwise.schemas import SOURCE_SCHEMAS
+    from lendwise.sources.csv_snapshots import read_snapshot, write_snapshot
+    from lendwise.sources.tables import read_table
+
+    loans = read_table(spark, f"{tables_root}/odd", "loan_details").coalesce(1)
+    write_snapshot(loans, f"{scratch_dir}/loans", file_rows=1_000)
+    landed = read_snapshot(spark, f"{scratch_dir}/loans", SOURCE_SCHEMAS["loan_details"])
+    assert len(landed.inputFiles()) == -(-loans.count() // 1_000) > 1
+    assert landed.count() == loans.count() and landed.exceptAll(loans).count() == 0
+
+
+def test_scoring_job_reports_row_counts_and_accuracy(spark, tables_root, scratch_dir):
+    from lendwise.schemas import PORTFOLIO_TABLES
+    from lendwise.sources.tables import read_table
+
+    sources = {name: read_table(spark, f"{tables_root}/odd", name) for name in PORTFOLIO_TABLES}
+    b.land_sources(spark, sources, f"{scratch_dir}/landing")
+    run = b.run_scoring_job(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    counts = {r["table_name"]: int(r["row_count"]) for r in spark.read.csv(f"{run.reports_path}/row_counts", header=True).collect()}
+    assert counts == run.row_counts
+    accuracy = spark.read.csv(f"{run.reports_path}/accuracy", header=True).first()
+    assert float(accuracy["accuracy_pct"]) == run.accuracy_pct
+    exported = b.read_results(spark, run.results_path)
+    assert b.scored_results(spark, run).exceptAll(exported).count() == 0
