@@ -23,9 +23,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop near duplicates but for the first of each group; documents without doc_id stay."""
-    dropped = staged(near_duplicates(docs).where("NOT kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one document of each group of near duplicates: the one with the least doc_id.
+
+    Rows with equal doc_id and text are one document, stored repeatedly, and
+    one of them stays.  Different texts may share a doc_id or have none; they
+    are grouped by their texts like all others.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    repeated = staged(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated")
+    once = keyed.join(repeated, "_key", "left_anti")
+    rows = once.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
+    place = F.struct(F.isnull("doc_id"), "doc_id", "_key")
+    first = (
+        groups.select(F.col("doc_id").alias("_key"), "component_id")
+        .join(rows.select("_key", "doc_id"), "_key")
+        .groupBy("component_id")
+        .agg(F.min(place)["_key"].alias("_key"))
+    )
+    return rows.join(staged(first.select("_key"), "first"), "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendwise.llm import chat, licences, mixing, neardup, packing, quality, substrings, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, n_words int"
@@ -98,6 +99,17 @@ def test_near_duplicates(spark, nothing, monkeypatch, block):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_documents_stored_repeatedly_stay_once_and_whole(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a"), "s", 60)] * 3 + [(None, text("b"), "s", 60)] * 2 + [(2, text("c"), "s", 60), (2, text("d"), "s", 60)]
+    rows += [(None, text("e"), "s", 60), (4, text("e") + " new", "s", 61), (3, text("e"), "t", 60)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    want = [(1, text("a")), (None, text("b")), (2, text("c")), (2, text("d")), (3, text("e"))]
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
+
+
 def test_packing_round_trip(docs, nothing, texts):
     from tokenizers import Tokenizer
 
