@@ -1,6 +1,7 @@
 """Licence notices recognised by their sentences.
 
-Texts are cut into sentences and normalised.  Sentences that are known from
+Texts are normalised to plain words, so that line ends, comment signs and
+punctuation inside a notice do not matter.  Sentences that are known from
 licence notices become identifiers, and the sequence of identifiers of a text
 is matched against ordered rules: a longer or more specific notice comes first
 and uses up its sentences.
@@ -15,11 +16,9 @@ from lendwise.sources.tables import read_table
 #: Known sentences of licence notices, normalised: lower case, letters and digits, single spaces.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2",
-    "licensed under the apache license version 2 0 the license": "apache-2",
     "you may not use this file except in compliance with the license": "apache-use",
     "released under the mit license": "mit-name",
     "licensed under the mit license": "mit-name",
-    "this project is licensed under the mit license": "mit-name",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
@@ -28,7 +27,6 @@ SENTENCES = {
     "the software": "mit-notice",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
     "licensed under the gnu general public license version 3": "gpl-3",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation either version 3 of the license or at your option any later "
@@ -69,13 +67,18 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """Sentences end at . ! ? : or ; before white space and at line ends, unless the next line goes on in lower case."""
-    return F.split(F.regexp_replace(text, r"\r?\n[ \t/*#]*(?=[a-z(])", " "), r"(?<=[.!?:;])[ \t]+|\n")
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, each between single spaces."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " ")), F.lit(" "))
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
+def _known_sentences(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in its order; longer sentences are looked for first."""
+    words = plain_words(text)
+    for sentence in sorted(SENTENCES, key=len, reverse=True):
+        pattern = rf"(?<! not| never) {sentence}(?= )(?! or (?:at your option )?(?:any )?later )"
+        words = F.regexp_replace(words, pattern, f" @{SENTENCES[sentence]}@")
+    return F.regexp_extract_all(words, F.lit("@([^@ ]+)@"), F.lit(1))
 
 
 def _rules_applied(sequence: Column) -> Column:
@@ -96,20 +99,10 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     in the order of the text.  ``licences`` is empty where no rule fits what
     was found.  Null and empty texts have none; equal rows give one row.
     """
-    pieces = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(sentences(F.col("text"))))
-    longest = max(map(len, SENTENCES))
-    # Sentences too long or short for any known one need no normalising.
-    likely = pieces.where(F.length("col").between(min(map(len, SENTENCES)), 2 * longest))
-    known = F.element_at(
-        F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair]), normalised(F.col("col"))
-    )
-    found = (
-        likely.where(F.lower("col").rlike("licen|permi|redistrib|software|contributors|reserved"))
-        .withColumn("identifier", known)
-        .where("identifier IS NOT NULL")
-        .groupBy("doc_id", "doc")
-        .agg(F.sort_array(F.collect_set(F.struct("pos", "identifier")))["identifier"].alias("sentences"))
-    )
+    likely = docs.where(F.lower("text").rlike("licen|permi|redistrib|software|contributors|reserved"))
+    # The barrier of distinct rows keeps the search from being repeated for each rule.
+    found = likely.select("doc_id", F.xxhash64("text").alias("text_hash"), _known_sentences(F.col("text")).alias("sentences"))
+    found = found.where(F.size("sentences") > 0).distinct()
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     return found.select("doc_id", _rules_applied(sequence).alias("licences"), "sentences")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,33 @@ def test_licences(spark, nothing):
     assert licences.licence_notices(nothing).count() == 0
 
 
+#: The usual notice of each licence; the rest of a text is made up.
+NOTICES = {
+    "BSD-3-Clause": "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "BSD-2-Clause": "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.',
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "CC-BY-4.0": "This work is licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.",
+    "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0.",
+    "All-Rights-Reserved": "Copyright 2020 A. Holder. All rights reserved.",
+}
+
+
+def test_every_licence_is_found_in_its_wrapped_notice(spark):
+    assert set(NOTICES) == {licence for licence, _ in licences.RULES}
+    cases = [(licence, width, sign) for licence in NOTICES for width in (30, 72, 2000) for sign in ("", " * ", "# ")]
+    wrapped = lambda licence, width, sign: "\n".join(sign + line for line in ["First line", *textwrap.wrap(NOTICES[licence], width), "Last line"])
+    rows = [(i, wrapped(*case), "", 0) for i, case in enumerate(cases)]
+    got = {r.doc_id: r.licences for r in licences.licence_notices(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: [licence] for i, (licence, *_) in enumerate(cases)}
+
+
 def test_best_products(spark):
     pick = np.random.default_rng(2)
     vectors = pick.integers(-9, 9, (300, 6))
