@@ -1,10 +1,11 @@
 """Licence notices recognised by their sentences.
 
 Texts are normalised to plain words, so that line ends, comment signs and
-punctuation inside a notice do not matter.  Sentences that are known from
-licence notices become identifiers, and the sequence of identifiers of a text
-is matched against ordered rules: a longer or more specific notice comes first
-and uses up its sentences.
+punctuation inside a notice do not matter.  Names of licences get one form,
+whatever their spelling.  Known sentences, and names that something is said to
+be licensed under, become identifiers, and the sequence of identifiers of a
+text is matched against ordered rules: a longer or more specific notice comes
+first and uses up its sentences.  SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -13,98 +14,156 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lendwise.sources.tables import read_table
 
-#: Known sentences of licence notices, normalised: lower case, letters and digits, single spaces.
+#: Known sentences of licence texts, as patterns over plain words.
 SENTENCES = {
-    "licensed under the apache license version 2 0": "apache-2",
-    "you may not use this file except in compliance with the license": "apache-use",
-    "released under the mit license": "mit-name",
-    "licensed under the mit license": "mit-name",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
     "persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of "
-    "the software": "mit-notice",
-    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all "
+    "copies or substantial portions of the software": "mit-notice",
+    "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-later",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "redistributions? of source code must retain the above copyright notices? this list of conditions and the following "
     "disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "redistributions? in binary form must reproduce the above copyright notices? this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission": "bsd-names",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under cc by 4 0": "cc-by-4",
-    "licensed under cc by sa 4 0": "cc-by-sa-4",
-    "licensed under cc by nc 4 0": "cc-by-nc-4",
+    # The words before "used" name the holder or organisation.
+    "the names? of (?:[a-z0-9]+ ){1,25}?used to endorse or promote products derived from this software without "
+    "(?:specific )?(?:prior )?written permission": "bsd-names",
+    "you may not use this file except in compliance with the license": "apache-use",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter "
+    "it and redistribute it freely": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "spdx license identifier": "spdx",
     "all rights reserved": "reserved",
 }
 
+#: Spellings of licence names and what they become, in this order; a name's final form stands between number signs.
+NAMES = [
+    ("licence(d?)", "license$1"),
+    ("([al]?gpl|mpl|epl)v?([1-3])", "$1 $2"),
+    ("(?:gnu )?affero (?:gnu )?general public license(?: agpl)?", "agpl"),
+    ("(?:gnu )?(?:lesser|library) general public license(?: lgpl)?", "lgpl"),
+    ("(?:gnu )?general public license(?: gpl)?", "gpl"),
+    ("gnu ([al]?gpl)", "$1"),
+    ("mozilla public license(?: mpl)?", "mpl"),
+    ("eclipse public license(?: epl)?", "epl"),
+    ("(?:version|v) ?([1-4])", "$1"),
+    ("([1-3](?: [01])?) of the ([al]?gpl|mpl|epl)", "$2 $1"),
+    ("([al]?gpl) as published by the free software foundation(?: either)? ([1-3](?: [01])?) of the license", "$1 $2"),
+    ("([al]?gpl|mpl|epl) ([1-3])(?! [01] )", "$1 $2 0"),
+    ("([al]?gpl) ([1-3]) ([01])(?: or(?: at your option)?(?: any)? (?:later|newer|greater|above)| plus)", "#$1-$2.$3-or-later#"),
+    ("([al]?gpl) ([1-3]) ([01])(?: only)?", "#$1-$2.$3-only#"),
+    ("([al]?gpl)", "#$1#"),
+    ("(mpl|epl) ([12]) ([01])", "#$1-$2.$3#"),
+    ("apache (?:software )?(?:license )?2(?: 0)?", "#apache-2.0#"),
+    ("(?:the )?(?:mit|expat)(?: x11)? license|(?<=(?:under|license|approved) )mit", "#mit#"),
+    ("bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd", "#bsd-3-clause#"),
+    ("bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd license", "#bsd-2-clause#"),
+    ("isc license", "#isc#"),
+    ("zlib(?: libpng)? license", "#zlib#"),
+    ("boost software license(?: 1 0)?", "#bsl-1.0#"),
+    ("(?:the )?unlicense", "#unlicense#"),
+    ("creative commons(?: cc)?", "cc"),
+    ("cc ?(?:0|zero)(?: 1 0)?(?: universal)?", "#cc0-1.0#"),
+    ("cc attribution", "cc by"),
+    ("cc by (?:nc|non ?commercial)", "cc by-nc"),
+    ("cc (by|by-nc) (?:sa|share ?alike)", "cc $1-sa"),
+    ("cc (by|by-nc) (?:nd|no ?deriv(?:ative)?s?)", "cc $1-nd"),
+    ("cc (by[a-z-]*)(?: license)? ([1-4]) ([05])", "#cc-$1-$2.$3#"),
+]
+
+#: What comes before the name of a licence that applies, and is not just mentioned.
+APPLIES = (
+    "(?:(?:licensed|released|distributed|published|available|provided|covered|shared|offered|modify it|modify this program) "
+    "under|subject to|license(?: is)?(?: osi approved)?) (?:either )?(?:of )?(?:an? |the )?(?:terms (?:and conditions )?of )?(?:either )?(?:an? |the )?"
+)
+
 #: Licence and the identifiers that give it when they follow each other, in the order they are tried.
 RULES = [
     ("BSD-3-Clause", ["bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("Apache-2.0", ["apache-2", "apache-use"]),
-    ("Apache-2.0", ["apache-2"]),
-    ("MIT", ["mit-name"]),
+    ("Apache-2.0", ["apache-2.0", "apache-use"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-3.0-or-later", ["gpl-3-later"]),
-    ("GPL-2.0-or-later", ["gpl-2-later"]),
-    ("GPL-3.0-only", ["gpl-3"]),
-    ("MPL-2.0", ["mpl-2"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("All-Rights-Reserved", ["reserved"]),
+    # Without a version, any published one may be chosen.
+    ("GPL-1.0-or-later", ["gpl"]),
+    ("LGPL-2.0-or-later", ["lgpl"]),
+    ("AGPL-3.0-or-later", ["agpl"]),
 ]
 
+#: Licences whose identifier is their name in lower case.
+NAMED = [
+    *("Apache-2.0 MIT BSD-3-Clause BSD-2-Clause ISC Zlib BSL-1.0 Unlicense MPL-2.0 MPL-1.1 MPL-1.0 EPL-2.0 EPL-1.0 CC0-1.0".split()),
+    *(f"{name}-{end}" for name in "GPL-3.0 GPL-2.0 GPL-1.0 LGPL-3.0 LGPL-2.1 LGPL-2.0 AGPL-3.0 AGPL-1.0".split() for end in ("or-later", "only")),
+    *(f"CC-BY{kind}-{version}" for kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND") for version in ("4.0", "3.0", "2.5", "2.0", "1.0")),
+]
+
+#: What every text with a notice has somewhere, in lower case.
+_LIKELY = r"licen|permi|redistrib|software|reserved|gpl|mpl|epl|apache|bsd|commons|cc0|cc.by|under\s+(the\s+)?mit\b"
+
+_SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+
 
 def plain_words(text: Column) -> Column:
-    """The words of a text in lower case, each between single spaces."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " ")), F.lit(" "))
+    """The words of a text in lower case, each between single spaces; a plus sign is a word."""
+    words = F.regexp_replace(F.replace(F.lower(text), F.lit("+"), F.lit(" plus ")), r"[^a-z0-9]+", " ")
+    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
-def _known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in its order; longer sentences are looked for first."""
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences and applying licences of a text, in its order."""
     words = plain_words(text)
-    for sentence in sorted(SENTENCES, key=len, reverse=True):
-        pattern = rf"(?<! not| never) {sentence}(?= )(?! or (?:at your option )?(?:any )?later )"
-        words = F.regexp_replace(words, pattern, f" @{SENTENCES[sentence]}@")
+    for sentence, identifier in SENTENCES.items():
+        words = F.regexp_replace(words, f" {sentence}(?= )", f" @{identifier}@")
+    for spelling, name in NAMES:
+        words = F.regexp_replace(words, f"(?<= )(?:{spelling})(?= )", name)
+    words = F.regexp_replace(words, f"(?<! not| never) {APPLIES}#([^# ]+)#", " @$1@")
+    for _ in range(2):  # "under the first, the second or the third"
+        words = F.regexp_replace(words, "@( license)?(?: or| and)?(?: under)?(?: an?| the)? #([^# ]+)#", "@ @$2@")
     return F.regexp_extract_all(words, F.lit("@([^@ ]+)@"), F.lit(1))
 
 
+def _spdx_names(text: Column) -> Column:
+    """Licences in the SPDX lines of a text, without exceptions, and old GNU names in their present form."""
+    lines = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)), " AND ")
+    names = F.split(F.regexp_replace(lines, r"[ \t]+WITH[ \t]+[\w.+-]+|[()]", ""), r"[ \t]+(?:AND|OR)[ \t]+")
+    present = lambda x: F.regexp_replace(F.regexp_replace(F.regexp_replace(x, r"[.-]+$", ""), r"^([AL]?GPL-[\d.]+)\+$", "$1-or-later"), r"^([AL]?GPL-[\d.]+)$", "$1-only")
+    return F.filter(F.transform(names, present), lambda x: x != "")
+
+
 def _rules_applied(sequence: Column) -> Column:
     """Licences of a sequence of identifiers, each between spaces."""
-    licences = []
     for licence, identifiers in RULES:
-        pattern = F.lit("".join(f" {i} " for i in identifiers))
-        licences.append(F.when(F.contains(sequence, pattern), F.lit(licence)))
-        sequence = F.replace(sequence, pattern, F.lit(" / "))
-    return F.array_distinct(F.array_compact(F.array(*licences)))
+        sequence = F.replace(sequence, F.lit("".join(f" {i} " for i in identifiers)), F.lit(f" ={licence} "))
+    names = {name.lower(): name for name in NAMED} | {f"={licence}": licence for licence, _ in RULES}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    found = F.transform(F.split(F.trim(sequence), " +"), lambda x: F.element_at(known, x))
+    order = dict.fromkeys([*(licence for licence, _ in RULES if licence != "All-Rights-Reserved"), *NAMED, "All-Rights-Reserved"])
+    return F.array_intersect(F.array(*map(F.lit, order)), found)
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
     """Licences found in the texts of ``docs`` (``doc_id`` and ``text``).
 
     Returns one row per text with known licence sentences: ``doc_id``,
-    ``licences`` in the order of the rules, and ``sentences``, the identifiers
-    in the order of the text.  ``licences`` is empty where no rule fits what
-    was found.  Null and empty texts have none; equal rows give one row.
+    ``licences`` in the order of the rules, then those of SPDX lines, and
+    ``sentences``, the identifiers in the order of the text.  ``licences`` is
+    empty where no rule fits what was found.  Null and empty texts have none;
+    equal rows give one row.
     """
-    likely = docs.where(F.lower("text").rlike("licen|permi|redistrib|software|contributors|reserved"))
-    # The barrier of distinct rows keeps the search from being repeated for each rule.
-    found = likely.select("doc_id", F.xxhash64("text").alias("text_hash"), _known_sentences(F.col("text")).alias("sentences"))
+    likely = docs.where(F.lower("text").rlike(_LIKELY))
+    found = likely.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        _identifiers(F.col("text")).alias("sentences"),
+        _spdx_names(F.col("text")).alias("spdx"),
+    )
     found = found.where(F.size("sentences") > 0).distinct()
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    return found.select("doc_id", _rules_applied(sequence).alias("licences"), "sentences")
+    return found.select("doc_id", F.array_union(_rules_applied(sequence), "spdx").alias("licences"), "sentences")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,11 +207,14 @@ NOTICES = {
     "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0.",
     "All-Rights-Reserved": "Copyright 2020 A. Holder. All rights reserved.",
+    "GPL-1.0-or-later": "This work is distributed under the GNU General Public License.",
+    "LGPL-2.0-or-later": "This work is distributed under the GNU Lesser General Public License.",
+    "AGPL-3.0-or-later": "This work is distributed under the GNU Affero General Public License.",
 }
 
 
 def test_every_licence_is_found_in_its_wrapped_notice(spark):
-    assert set(NOTICES) == {licence for licence, _ in licences.RULES}
+    assert {licence for licence, _ in licences.RULES} <= set(NOTICES)
     cases = [(licence, width, sign) for licence in NOTICES for width in (30, 72, 2000) for sign in ("", " * ", "# ")]
     wrapped = lambda licence, width, sign: "\n".join(sign + line for line in ["First line", *textwrap.wrap(NOTICES[licence], width), "Last line"])
     rows = [(i, wrapped(*case), "", 0) for i, case in enumerate(cases)]
@@ -219,6 +222,31 @@ def test_every_licence_is_found_in_its_wrapped_notice(spark):
     assert got == {i: [licence] for i, (licence, *_) in enumerate(cases)}
 
 
+def test_usual_forms_of_notices(spark):
+    # Made-up projects and holders.
+    forms = {
+        "Foo is licensed under the MIT License.": ["MIT"],
+        "Foo Bar 2 is released under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Distributed under the terms of the GNU GPLv2 or later.": ["GPL-2.0-or-later"],
+        "You can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License as published by the FSF.": ["GPL-2.0-only"],
+        NOTICES["GPL-3.0-or-later"].replace("GNU General", "GNU Lesser General"): ["LGPL-3.0-or-later"],
+        NOTICES["GPL-3.0-or-later"].replace("GNU General", "GNU Affero General"): ["AGPL-3.0-or-later"],
+        "Licensed under the LGPL v2.1.": ["LGPL-2.1-only"],
+        "Foo is released under the GPL.": ["GPL-1.0-or-later"],
+        "This data is available under CC0 1.0 Universal.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License.": ["CC-BY-NC-SA-3.0"],
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR EUPL-1.2)": ["GPL-2.0-or-later", "EUPL-1.2"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+        NOTICES["BSD-3-Clause"].replace("the copyright holder", "the Example University, Inc."): ["BSD-3-Clause"],
+        "Released under the 3-clause BSD licence.": ["BSD-3-Clause"],
+        "Foo is not licensed under the MIT License.": None,
+        "We compared the MIT License with the GPL.": None,
+    }
+    rows = [(i, text, "", 0) for i, text in enumerate(forms)]
+    got = {r.doc_id: r.licences for r in licences.licence_notices(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {text: got.get(i) for i, text in enumerate(forms)} == forms
+
+
 def test_best_products(spark):
     pick = np.random.default_rng(2)
     vectors = pick.integers(-9, 9, (300, 6))
