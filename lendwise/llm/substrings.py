@@ -13,7 +13,11 @@ repeats show as repeats that overlap.  The tree is built in parts:
 2. Each map task first finds repeats among its own texts and sends every path
    only once, so that a passage found everywhere costs a subtree one path
    for each map chunk, not one for each document.
-3. The rows are sorted by phrase within the shuffle's partitions, and subtrees
+3. A phrase below which more suffixes lie than a task should hold is split by
+   bits of the path names.  Equal suffixes have equal names and still meet.
+   Which phrases these are is estimated beforehand from a part of the suffixes;
+   the estimate decides where paths go, not which repeats are found.
+4. The rows are sorted by phrase within the shuffle's partitions, and subtrees
    are built for as many phrases at a time as fit into memory.  Their inner
    nodes at full depth give the repeats.
 """
@@ -74,18 +78,38 @@ def _runs(wanted: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends - starts + 1
 
 
-def _suffix_rows(ids: np.ndarray, texts: pa.Array, length: int) -> pa.RecordBatch | None:
-    """Paths of the texts' suffixes, one for equal suffixes, and the repeats found among these texts."""
+def _suffixes(texts: pa.Array, length: int) -> tuple[np.ndarray, ...] | None:
+    """Text, first word, phrase and name of every suffix of at least ``length`` words."""
     words = scan(texts)
     hashes = word_hashes(words)
     if len(hashes) < length:
         return None
-    doc = np.repeat(np.arange(len(ids)), words.counts)
+    doc = np.repeat(np.arange(len(texts)), words.counts)
     whole = np.flatnonzero(doc[: len(doc) - length + 1] == doc[length - 1 :])
     phrase = min(PHRASE_WORDS, length)
     phrases = _sliding_min(window_hashes(hashes, phrase), length - phrase + 1)[whole]
-    names = window_hashes(hashes, length)[whole]
-    doc, start = doc[whole], whole - words.first[doc[whole]]
+    return doc[whole], whole - words.first[doc[whole]], phrases, window_hashes(hashes, length)[whole]
+
+
+def _split(phrases: np.ndarray, names: np.ndarray, parts: dict[int, int]) -> np.ndarray:
+    """The phrases, where those in ``parts`` become that many different ones by the bits of the names."""
+    if not parts or not len(phrases):
+        return phrases
+    large = np.array(sorted(parts), np.uint64)
+    at = np.minimum(np.searchsorted(large, phrases), len(large) - 1)
+    wanted = np.flatnonzero(large[at] == phrases)
+    counts = np.array([parts[int(p)] for p in large], np.uint64)[at[wanted]]
+    phrases = phrases.copy()
+    phrases[wanted] = mixed(phrases[wanted] + np.uint64(1) + mixed(names[wanted]) % counts)
+    return phrases
+
+
+def _suffix_rows(ids: np.ndarray, texts: pa.Array, length: int, parts: dict[int, int]) -> pa.RecordBatch | None:
+    """Paths of the texts' suffixes, one for equal suffixes, and the repeats found among these texts."""
+    if (found := _suffixes(texts, length)) is None:
+        return None
+    doc, start, phrases, names = found
+    phrases = _split(phrases, names, parts)
     again, stands = _repeated(names)
     at, size = _runs(stands, phrases, doc)
     found, found_size = _runs(again, doc)
@@ -107,11 +131,35 @@ def _suffix_rows(ids: np.ndarray, texts: pa.Array, length: int) -> pa.RecordBatc
     )
 
 
-def _paths(length: int):
+def _counted(length: int, every: int):
+    """Phrases of about one in ``every`` suffixes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", CHUNK_BYTES):
+            if (found := _suffixes(chunk.column("text").combine_chunks(), length)) is not None:
+                doc, start, phrases, names = found
+                ids = chunk.column("doc").to_numpy().view(np.uint64)
+                taken = np.flatnonzero(mixed(ids[doc] + start.astype(np.uint64)) % np.uint64(every) == 0)
+                # Equal suffixes of a chunk travel once.
+                _, first = np.unique(names[taken], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrases[taken][first].view(np.int64))], ["phrase"])
+
+    return run
+
+
+def _large_phrases(docs: DataFrame, length: int, limit: int) -> dict[int, int]:
+    """Phrases with more than ``limit`` suffixes, and into how many parts each is split."""
+    every = max(1, limit // 1000)
+    counts = docs.select("doc", "text").mapInArrow(_counted(length, every), "phrase long").groupBy("phrase").count()
+    large = counts.where(F.col("count") * every > limit).collect()
+    return {r["phrase"] % 2**64: -(-2 * r["count"] * every // limit) for r in large}
+
+
+def _paths(length: int, parts: dict[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
             ids = chunk.column("doc").to_numpy()
-            if (rows := _suffix_rows(ids, chunk.column("text").combine_chunks(), length)) is not None:
+            if (rows := _suffix_rows(ids, chunk.column("text").combine_chunks(), length, parts)) is not None:
                 yield rows
 
     return run
@@ -151,6 +199,12 @@ def _merge_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _subtree_repeats(pa.Table.from_batches(held))
 
 
+def suffix_paths(docs: DataFrame, length: int) -> DataFrame:
+    """Paths of all suffixes; no phrase has many more than ``SUBTREE_SUFFIXES`` different ones."""
+    parts = _large_phrases(docs, length, SUBTREE_SUFFIXES)
+    return docs.select("doc", "text").mapInArrow(_paths(length, parts), _PATHS)
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Where sequences of ``length`` words start that occur again anywhere in ``docs`` (columns doc and text).
 
@@ -158,8 +212,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     of (start, suffixes): that many sequences start at the words from
     ``start`` on.
     """
-    paths = docs.select("doc", "text").mapInArrow(_paths(length), _PATHS)
-    spans = paths.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(_merge_subtrees, _SPANS)
+    spans = suffix_paths(docs, length).repartition("phrase").sortWithinPartitions("phrase").mapInArrow(_merge_subtrees, _SPANS)
     return spans.groupBy("doc").agg(F.collect_set(F.struct("start", "suffixes")).alias("spans"))
 
 

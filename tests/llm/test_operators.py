@@ -73,6 +73,16 @@ def test_repeated_passages(docs, nothing, texts, monkeypatch, limit):
     assert substrings.without_repeats(nothing, 35).count() == 0
 
 
+def test_suffixes_around_a_common_passage_are_split(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SUBTREE_SUFFIXES", 400)
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), passage, *(f"b{i}x{k}" for k in range(30))])) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (900, rows[7][1])], "doc long, text string").repartition(3)
+    sizes = substrings.suffix_paths(docs, 35).where("names IS NOT NULL").groupBy("phrase").agg(F.sum("suffixes").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 400
+    assert {(r.doc, sum(s.suffixes for s in r.spans)) for r in substrings.repeated_spans(docs, 35).collect()} == {(7, 46), (900, 46)}
+
+
 @pytest.mark.parametrize("block", [neardup.BLOCK_SHINGLES, 100])
 def test_near_duplicates(spark, nothing, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK_SHINGLES", block)
