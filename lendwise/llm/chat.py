@@ -19,11 +19,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 ASSISTANT = "assistant"
 
-_PIECE = re.compile(r"### ((?:[^\\:]|\\.)*): (.*)</turn>\n", re.DOTALL)
+#: Characters of written-out examples that are passed on together, if one is not longer.
+BATCH_CHARS = 4_000_000
+
+_PIECE = re.compile(r"### ((?:[^\\:]|\\.)*): (.*?)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -79,40 +82,79 @@ def prefix_target_examples(turns: DataFrame) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(_place_turns, schema)
 
 
+def _write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examples in full from pieces that arrive in order; turns after the last reply come last, without a part to train on."""
+    names = ["conv_id", "example", "text", "loss_start", "loss_end"]
+    rows, size, now, context, open_example, kind = [], 0, object(), "", None, None
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+
+    for batch in batches:
+        kind = batch.schema.field("conv_id").type
+        for conv_id, example, piece, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "example", "piece", "loss_start", "loss_end"))):
+            if conv_id != now:
+                if open_example is not None:
+                    rows.append((now, open_example, context, None, None))
+                    size += len(context)
+                now, context, open_example = conv_id, "", None
+            before, context = len(context), context + piece
+            open_example = example
+            if start is not None:
+                rows.append((conv_id, example, context, before + start, before + end))
+                size, open_example = size + len(context), None
+            if size >= BATCH_CHARS:
+                yield batch_of(rows)
+                rows, size = [], 0
+    if open_example is not None:
+        rows.append((now, open_example, context, None, None))
+    if rows:
+        yield batch_of(rows)
+
+
+def _written_out(examples: DataFrame) -> DataFrame:
+    schema = examples.select("conv_id", "example").schema.add("text", "string").add("loss_start", "long").add("loss_end", "long")
+    return examples.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(_write_out, schema)
+
+
 def full_texts(examples: DataFrame) -> DataFrame:
     """Examples written out: ``conv_id``, ``example``, ``text`` and the trained part from ``loss_start`` to ``loss_end``.
 
-    The result grows with the square of a conversation's length; choose the
-    conversations before calling this.
+    The result grows with the square of a conversation's length.  A task holds
+    one conversation's text and a few examples at a time.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("place")
-    context = F.array_join(F.collect_list("piece").over(so_far), "")
-    before = F.length(context) - F.length("piece")
-    written = examples.select("conv_id", "example", context.alias("text"), (before + F.col("loss_start")).alias("loss_start"),
-                              (before + F.col("loss_end")).alias("loss_end"))
-    return written.where("loss_start IS NOT NULL")
+    return _written_out(examples).where("loss_start IS NOT NULL")
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digests of conversations whose pieces arrive in order; keeps only running digests."""
-    rows, now = [], None
+    """Digests of conversations whose written-out examples arrive in order; the last one holds all turns."""
+    now, last, kind = None, "", None
+
+    def finished() -> list:
+        n_turns, turns, end = 0, hashlib.sha256(), 0
+        while end < len(last):
+            piece = _PIECE.match(last, end)
+            role, text = (_ESCAPED.sub(r"\1", part) for part in piece.groups())
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns, end = n_turns + 1, piece.end()
+        return [now[0], n_turns, turns, *now[1:]]
+
     for batch in batches:
-        for conv_id, piece, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "piece", "loss_start", "loss_end"))):
+        rows, kind = [], batch.schema.field("conv_id").type
+        for conv_id, example, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text", "loss_start", "loss_end"))):
             if now is None or conv_id != now[0]:
-                rows += [now] if now else []
-                now = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-            role, text = (_ESCAPED.sub(r"\1", part) for part in _PIECE.fullmatch(piece).groups())
-            now[1] += 1
-            now[2].update(f"{role}\n{text}\n".encode())
+                rows += [finished()] if now else []
+                now = [conv_id, 0, hashlib.sha256(), 0]
             if start is not None:
-                reply = _ESCAPED.sub(r"\1", piece[start:end])
-                now[3] += len(reply)
-                now[4].update(reply.encode())
-            now[5] += len(piece)
-        yield _digest_batch(rows, batch.schema.field("conv_id").type)
-        rows = []
+                reply = _ESCAPED.sub(r"\1", example[start:end])
+                now[1] += len(reply)
+                now[2].update(reply.encode())
+            now[3] += len(example)
+            last = example
+        yield _digest_batch(rows, kind)
     if now:
-        yield _digest_batch([now], batch.schema.field("conv_id").type)
+        yield _digest_batch([finished()], kind)
 
 
 def _digest_batch(rows: list[list], id_type: pa.DataType) -> pa.RecordBatch:
@@ -123,8 +165,11 @@ def _digest_batch(rows: list[list], id_type: pa.DataType) -> pa.RecordBatch:
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """What the examples hold, read back from their pieces: turns and trained replies of each conversation."""
+    """What the examples hold, read back from their full texts: turns and trained replies of each conversation.
+
+    ``formatted_chars`` counts all examples in full, and turns after the last
+    reply as an example of their own.
+    """
     schema = examples.select("conv_id").schema.add("n_turns", "long").add("turns_sha256", "string")
     schema = schema.add("loss_chars", "long").add("loss_sha256", "string").add("formatted_chars", "long")
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return ordered.mapInArrow(_read_back, schema)
+    return _written_out(examples).mapInArrow(_read_back, schema)

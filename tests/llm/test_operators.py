@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import textwrap
@@ -162,6 +163,8 @@ def test_chat_examples(spark):
     full = chat.full_texts(examples).orderBy("example").collect()
     assert [r.text[r.loss_start : r.loss_end] for r in full] == ["a\\\\b", "c\\:\\#"]
     assert full[1].text.startswith(full[0].text)
+    assert digests[1].formatted_chars == len(full[0].text) + len(full[1].text)
+    assert digests[1].turns_sha256 == hashlib.sha256("".join(f"{role}\n{text or ''}\n" for c, _, role, text in turns if c == 1).encode()).hexdigest()
 
 
 def test_mix_comes_near_its_targets(docs, nothing):
