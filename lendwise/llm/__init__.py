@@ -13,6 +13,9 @@ Spark; Python inside tasks works on whole Arrow batches with numpy.
 * ``licences``     - licence notices recognised by their sentences.
 * ``neardup``      - near-duplicate groups by circulant MinHash.
 * ``toxicity``     - a sparse FTRL-proximal text classifier.
+* ``spelling``     - words one edit apart, found in a permuterm index.
+* ``centroids``    - clusters around k centroids, searched exactly.
+* ``language_model`` - log-probabilities of texts by a backoff n-gram automaton.
 
 ``words``, ``staging`` and ``components`` hold what several of them share.
 """
