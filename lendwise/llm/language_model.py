@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from lendwise.llm.words import chunks, scan, window_hashes, word_hashes
 from lendwise.sources.tables import read_table
 
 #: Bytes of text that one chunk holds on average.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 
 #: Weight of the shorter context, in occurrences.
 STRENGTH = 1000.0
@@ -178,16 +179,20 @@ def log_probabilities(found: Sequences, grams: list[Grams], model: Automaton) ->
 
 
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """Eight-byte values as one binary value for each range between two cuts."""
-    offsets = (cuts * 8).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    """Eight-byte values as one binary value for each range between two cuts.
+
+    All first bytes come first, then all second ones and so on: sorted hashes and
+    small counts then hold long runs, which shuffles compress.
+    """
+    planes = lambda part: part.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.array([planes(values[a:b]) for a, b in pairwise(cuts)], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows in a row, and the cuts between the rows."""
-    values = np.frombuffer(b"".join(x.as_buffer() for x in column), kind)
-    sizes = np.array([len(x.as_buffer()) // 8 for x in column], np.int64)
-    return values, np.append(0, np.cumsum(sizes))
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in column]
+    values = np.concatenate(parts or [np.zeros((0, 8), np.uint8)])
+    return values.view(kind).ravel(), np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64))
 
 
 def _all_grams(table: pa.Table, order: int) -> tuple[Sequences, list[Grams]]:
