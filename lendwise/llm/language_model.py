@@ -191,7 +191,7 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows in a row, and the cuts between the rows."""
     parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in column]
-    values = np.concatenate(parts or [np.zeros((0, 8), np.uint8)])
+    values = np.ascontiguousarray(np.concatenate(parts or [np.zeros((0, 8), np.uint8)]))
     return values.view(kind).ravel(), np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64))
 
 
