@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from lendwise.functions.rules import RISK_ORDER
-from lendwise.schemas import CATEGORY_FEATURES, FEATURE_COLUMNS, FEATURE_NAMES
+from lendwise.schemas import CATEGORY_FEATURES, FEATURE_NAMES
 from lendwise.session import shuffle_partitions
 
 
@@ -35,6 +35,8 @@ class ForestSettings:
     max_depth: int = 5
     min_max_bins: int = 32
     label: str = "risk_label"
+    #: Model inputs, by the names of ``FEATURE_NAMES`` and in their order.
+    features: tuple[str, ...] = tuple(FEATURE_NAMES)
     #: True when the training rows are read straight from a stored table.
     #: Re-reading is then cheap enough that the rows are not cached.  False
     #: when they come out of a join.
@@ -53,26 +55,36 @@ class FittedRiskModel:
     num_trees: int
     num_features: int
     num_classes: int
+    #: Where the model is saved, if it was loaded from there.
+    path: str | None = None
+
+    @property
+    def features(self) -> list[str]:
+        """Names of the model inputs, in vector order."""
+        names = {coded: name for name, coded in CATEGORY_FEATURES.items()}
+        return [names.get(c, c) for c in self.model.stages[-3].getInputCols()]
 
     @property
     def forest(self):
-        return self.model.stages[2]
+        return self.model.stages[-2]
 
     def feature_importances(self) -> list[float]:
         return [float(v) for v in self.forest.featureImportances.toArray()]
 
 
-def category_indexer() -> StringIndexer:
+def category_indexer(features: tuple[str, ...] = tuple(FEATURE_NAMES)) -> StringIndexer:
+    categories = [c for c in features if c in CATEGORY_FEATURES]
     return StringIndexer(
-        inputCols=list(CATEGORY_FEATURES),
-        outputCols=list(CATEGORY_FEATURES.values()),
+        inputCols=categories,
+        outputCols=[CATEGORY_FEATURES[c] for c in categories],
         handleInvalid="keep",
         stringOrderType="frequencyDesc",
     )
 
 
-def feature_assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
+def feature_assembler(features: tuple[str, ...] = tuple(FEATURE_NAMES)) -> VectorAssembler:
+    columns = [CATEGORY_FEATURES.get(c, c) for c in features]
+    return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="error")
 
 
 def _layout(df: DataFrame) -> DataFrame:
@@ -88,16 +100,19 @@ def _layout(df: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> FittedRiskModel:
-    """Fit category coding, label coding, packing and the forest on ``train``."""
-    train = train.select("loan_id", *FEATURE_NAMES, settings.label)
+    """Fit category coding, label coding, packing and the forest on ``train``.
+
+    The features must include at least one category.
+    """
+    train = train.select("loan_id", *settings.features, settings.label)
     if not settings.stored_input:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        categories = category_indexer().fit(train)
+        categories = category_indexer(settings.features).fit(train)
         label_model = StringIndexer(
             inputCol=settings.label, outputCol="label", stringOrderType="frequencyDesc"
         ).fit(train)
-        assembler = feature_assembler()
+        assembler = feature_assembler(settings.features)
         prepared = assembler.transform(label_model.transform(categories.transform(train)))
         widest = max(len(values) for values in categories.labelsArray) + 1
         forest = RandomForestClassifier(
@@ -125,9 +140,9 @@ def fit_risk_model(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
 
 def load_risk_model(path: str) -> FittedRiskModel:
     model = PipelineModel.load(path)
-    forest = model.stages[2]
-    labels = list(model.stages[3].getLabels())
-    return FittedRiskModel(model, labels, len(forest.trees), forest.numFeatures, forest.numClasses)
+    forest = model.stages[-2]
+    labels = list(model.stages[-1].getLabels())
+    return FittedRiskModel(model, labels, len(forest.trees), forest.numFeatures, forest.numClasses, path)
 
 
 def save_risk_model(fitted: FittedRiskModel, path: str) -> str:
@@ -135,6 +150,11 @@ def save_risk_model(fitted: FittedRiskModel, path: str) -> str:
     return path
 
 
+def predicted_by(fitted: FittedRiskModel, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the predicted risk as column ``name`` and nothing else added."""
+    return score(fitted, rows).select(*[F.col(f"`{c}`") for c in rows.columns], F.col("predicted_risk").alias(name))
+
+
 def score(fitted: FittedRiskModel, rows: DataFrame) -> DataFrame:
     """Add prediction, probability and predicted_risk, plus prob_high / prob_medium / prob_low.
 

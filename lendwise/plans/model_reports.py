@@ -3,8 +3,8 @@
 The usable portfolio (no null or NaN numeric feature) is split 80/20 by a
 seeded row hash; the forest is fitted on the training side
 (``operators.forest``) and scores the test side or every usable row.
-The usable portfolio is joined and written once per query; training and
-scoring read the columns they need from there.  Scoring is a narrow per-row
+The usable portfolio and the forest are stored and serve all reports until a
+source file changes; training and scoring read the columns they need from there.  Scoring is a narrow per-row
 transform, so the only other shuffles are the layout of the training rows and
 the small per-group counts of the reports.
 """
@@ -12,7 +12,6 @@ the small per-group counts of the reports.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -36,13 +35,15 @@ from lendwise.operators.forest import (
     FittedRiskModel,
     ForestSettings,
     fit_risk_model,
+    load_risk_model,
     save_risk_model,
     score,
 )
 from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
-from lendwise.schemas import CATEGORY_FEATURES, FEATURE_NAMES, NUMERIC_FEATURES
-from lendwise.session import job_folder
-from lendwise.sources.tables import read_sources
+from lendwise.schemas import CATEGORY_FEATURES, FEATURE_NAMES, NUMERIC_FEATURES, PORTFOLIO_TABLES
+from lendwise.session import job_folder, shuffle_partitions
+from lendwise.sources.register import made_once
+from lendwise.sources.tables import contents_tag, read_sources
 
 KEY = "applicant_id"
 
@@ -57,13 +58,27 @@ def usable_portfolio(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     return with_split(pf.usable_rows(labelled_portfolio(spark, folder)), seed=seed)
 
 
+def stored_usable_portfolio(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """``usable_portfolio`` as a stored table, joined and written once while the source files stay the same."""
+    name = f"usable {contents_tag(spark, folder, *PORTFOLIO_TABLES)} {seed}"
+    write = lambda path: usable_portfolio(spark, folder, seed).write.parquet(path)
+    return spark.read.parquet(made_once(spark, job_folder(spark, "forests"), name, write))
+
+
 def train_forest(spark: SparkSession, folder: str, settings: ForestSettings = DEFAULT_FOREST):
-    """(stored usable rows with split, model fitted on the training side)."""
-    path = job_folder(spark, "usable_portfolio", uuid.uuid4().hex)
-    usable_portfolio(spark, folder, settings.seed).write.parquet(path)
-    usable = spark.read.parquet(path)
-    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), replace(settings, stored_input=True))
-    return usable, fitted
+    """(stored usable rows with split, model fitted on the training side).
+
+    The model is kept and loaded again while the source files, the settings and
+    the number of partitions, which bootstrap sampling depends on, stay the same.
+    """
+    usable = stored_usable_portfolio(spark, folder, settings.seed)
+    settings = replace(settings, stored_input=True)
+
+    def fit(path: str) -> None:
+        save_risk_model(fit_risk_model(usable.where(F.col("split") == TRAIN), settings), path)
+
+    name = f"forest {contents_tag(spark, folder, *PORTFOLIO_TABLES)} {settings} {shuffle_partitions(spark)}"
+    return usable, load_risk_model(made_once(spark, job_folder(spark, "forests"), name, fit))
 
 
 def model_folder(spark: SparkSession, folder: str, name: str = "risk_model") -> str:

@@ -1,4 +1,4 @@
-"""Declared schemas of the four lending source tables.
+"""Declared schemas of the lending source tables.
 
 Reading with a declared schema avoids an inference pass over the data and
 keeps types stable between Parquet sources and CSV snapshots.
@@ -77,12 +77,20 @@ LOAN_APPLICATIONS = _schema(
     ("submitted_at", TS),
 )
 
+FORM_RECEIPTS = _schema(
+    ("receipt_id", LONG),
+    ("application_id", STRING),
+    ("applicant_id", LONG),
+    ("received_at", TS),
+)
+
 #: Source table name -> declared schema.
 SOURCE_SCHEMAS = {
     "loan_applicants": LOAN_APPLICANTS,
     "loan_details": LOAN_DETAILS,
     "loan_history": LOAN_HISTORY,
     "loan_applications": LOAN_APPLICATIONS,
+    "form_receipts": FORM_RECEIPTS,
 }
 
 #: The three portfolio tables, in join order.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.schemas import SOURCE_SCHEMAS
 
@@ -39,3 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
+
+
+def contents_tag(spark: SparkSession, folder: str, *names: str) -> str:
+    """A name for what the tables hold now: it changes with the path, size or time of any of their files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = files.load([table_path(folder, name) for name in names]).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{state[0]}_{state[1]}"

@@ -13,37 +13,38 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Storage location of a catalog table, or None when it does not exist."""
+def point_table(spark: SparkSession, database: str, table: str, location: str, schema: StructType, root: str) -> None:
+    """Make ``database.table`` read the Parquet files at ``location``, which hold at least the columns of ``schema``.
+
+    A table keeps its columns: readers would find no table while it is dropped
+    and created again.  To change them, drop the table first, at a time when
+    nobody reads it; its files stay.
+    """
+    ensure_database(spark, database, f"{root}/{database}.db")
+    name = f"`{database}`.`{table}`"
     if not spark.catalog.tableExists(name):
-        return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+        return
+    plain = lambda columns: [(f.name, f.dataType) for f in columns]
+    if plain(spark.table(name).schema) != plain(schema):
+        raise ValueError(f"{name} has other columns; drop it to publish new ones")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, root: str) -> str:
     """Replace ``database.table`` with ``df``; returns the new storage location."""
-    ensure_database(spark, database, f"{root}/{database}.db")
-    name = f"`{database}`.`{table}`"
-    current = table_location(spark, name) or ""
-    base = f"{root}/{database}.db/{table}"
-    target = f"{base}/publish-{uuid.uuid4().hex}"
+    target = f"{root}/{database}.db/{table}/publish-{uuid.uuid4().hex}"
     df.write.parquet(target)
-    if current and spark.table(name).schema != spark.read.parquet(target).schema:
-        spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
-        current = ""
-    if current:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{target}'")
+    point_table(spark, database, table, target, df.schema, root)
     return target
 
 
