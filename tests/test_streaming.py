@@ -9,6 +9,7 @@ from lendwise.plans import portfolio_reports as q
 from lendwise.sources.tables import read_table
 from lendwise.streaming import application_streams as aps
 from lendwise.streaming import portfolio_streams as ps
+from lendwise.streaming import receipt_streams as rs
 from lendwise.streaming.sources import stream_table
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -159,3 +160,44 @@ def test_alerts_without_any_high_risk_loan_are_empty(spark, small_dir, scratch_d
     harmless = {"credit_score": F.lit(800), "previous_defaults": F.lit(0), "debt_to_income_ratio": F.lit(0.1)}
     history.withColumns(harmless).write.parquet(f"{scratch_dir}/loan_history.parquet")
     assert portfolio_streams.streaming_high_risk_alerts(spark, scratch_dir).count() == 0
+
+
+MATCHES_SQL = """
+WITH f AS (SELECT DISTINCT applicant_id AS form, submitted_at FROM loan_applications)
+SELECT form, submitted_at, receipt_id, r.applicant_id, received_at
+FROM f LEFT JOIN form_receipts r ON application_id = form AND received_at BETWEEN submitted_at AND submitted_at + INTERVAL 30 DAY
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forms_meet_their_receipts(spark, tables_root, scale):
+    import datetime as dt
+
+    folder = f"{tables_root}/{scale}"
+    con = duck(folder)
+    found = rows_of_spark(rs.streaming_receipt_matching(spark, folder))
+    assert len(set(found)) == len(found)
+    expected = set(rows_of_sql(con, MATCHES_SQL))
+    latest = min(r[0] for r in rows_of_sql(con, "SELECT max(submitted_at) FROM loan_applications UNION ALL SELECT max(received_at) FROM form_receipts"))
+    # Forms of the last 91 days may still get a receipt.
+    open_ = {r for r in expected if r[2] is None and r[1] > latest - dt.timedelta(days=91)}
+    assert expected - open_ <= set(found) <= expected
+    assert_same_rows(rows_of_spark(rs.streaming_receipt_matching(spark, folder)), found)
+
+
+def test_receipts_that_arrive_after_a_stop(spark, tables_root, scratch_dir):
+    import os
+
+    folder = f"{tables_root}/sf0.001"
+    os.makedirs(f"{scratch_dir}/in")
+    for name, key in (("loan_applications", "submitted_at"), ("form_receipts", "received_at")):
+        rows = read_table(spark, folder, name)
+        for i, part in enumerate((rows.where(f"{key} < '2025-10-01'"), rows.where(f"{key} >= '2025-10-01'"))):
+            part.coalesce(1).write.parquet(f"{scratch_dir}/{name}{i}")
+    for i in range(2):
+        for name in ("loan_applications", "form_receipts"):
+            _publish(spark, f"{scratch_dir}/{name}{i}", f"{scratch_dir}/in", f"{name}_{i}.parquet")
+        streams = [stream_table(spark, f"{scratch_dir}/in", name) for name in ("loan_applications", "form_receipts")]
+        rs.receipt_match_stream(*streams, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    in_parts = rows_of_spark(spark.read.schema(rs.MATCHES).parquet(f"{scratch_dir}/out"))
+    assert_same_rows(in_parts, rows_of_spark(rs.streaming_receipt_matching(spark, folder)))
