@@ -39,13 +39,16 @@ from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_TABLES, RESULT_COLUMNS
 from lendwise.session import job_folder
 from lendwise.sources import csv_snapshots as csv
 from lendwise.sources import warehouse as wh
-from lendwise.sources.tables import path_exists, read_table
+from lendwise.sources.tables import contents_tag, path_exists, read_table
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_DB = "loan_dw"
 FACT_TABLE = "fact_loan_risk"
 
+#: Table property that tells which source tables the fact rows come from.
+SOURCE_PROPERTY = "lendwise.source"
+
 
 def _tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -195,9 +198,13 @@ def read_results(spark: SparkSession, results_path: str) -> DataFrame:
 # Warehouse
 
 
-def publish_fact_table(spark: SparkSession, results: DataFrame, warehouse_root: str) -> DataFrame:
-    """Replace ``loan_dw.fact_loan_risk`` with ``results``; return it as read by name."""
+def publish_fact_table(spark: SparkSession, results: DataFrame, warehouse_root: str, source: str = "") -> DataFrame:
+    """Replace ``loan_dw.fact_loan_risk`` with ``results``; return it as read by name.
+
+    ``source`` names the contents of the tables that the results come from.
+    """
     wh.publish_table(spark, results, WAREHOUSE_DB, FACT_TABLE, warehouse_root)
+    wh.set_table_property(spark, WAREHOUSE_DB, FACT_TABLE, SOURCE_PROPERTY, source)
     return wh.read_table(spark, WAREHOUSE_DB, FACT_TABLE)
 
 
@@ -244,8 +251,10 @@ def star_schema_rows(spark: SparkSession) -> DataFrame:
 
 
 def warehouse_risk_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the scored portfolio, then count fact rows per predicted risk by table name."""
-    warehouse_fact_load(spark, folder)
+    """Count the published fact rows per predicted risk; they are published first unless they come from these tables."""
+    published = wh.table_property(spark, WAREHOUSE_DB, FACT_TABLE, SOURCE_PROPERTY)
+    if published != contents_tag(spark, folder, *PORTFOLIO_TABLES):
+        warehouse_fact_load(spark, folder)
     return predicted_risk_counts(spark)
 
 
@@ -333,8 +342,9 @@ def loan_risk_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Score, then publish the results as loan_dw.fact_loan_risk; returns the table read by name."""
+    source = contents_tag(spark, folder, *PORTFOLIO_TABLES)
     results = scored_results(spark, _scoring_run(spark, folder))
-    return publish_fact_table(spark, results, job_folder(spark, "warehouse"))
+    return publish_fact_table(spark, results, job_folder(spark, "warehouse"), source)
 
 
 def warehouse_star_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,18 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return target
 
 
+def set_table_property(spark: SparkSession, database: str, table: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def table_property(spark: SparkSession, database: str, table: str, key: str) -> str | None:
+    """A property of the table; None if the table or the property does not exist."""
+    name = f"`{database}`.`{table}`"
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(name):
+        return None
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a warehouse table by database and table name."""
     return spark.table(f"`{database}`.`{table}`")

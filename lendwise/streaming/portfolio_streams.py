@@ -22,7 +22,7 @@ from lendwise.operators.joins import salted_join
 from lendwise.plans.batch_jobs import saved_scoring_model
 from lendwise.plans.portfolio_reports import RULE_RISK_DISTRIBUTION_SQL
 from lendwise.plans.sql_parts import LABELLED_PORTFOLIO_SQL
-from lendwise.schemas import PORTFOLIO_TABLES, RESULT_COLUMNS, SOURCE_SCHEMAS
+from lendwise.schemas import LOAN_DETAILS, PORTFOLIO_TABLES, RESULT_COLUMNS, RESULT_SCHEMA, SOURCE_SCHEMAS
 from lendwise.session import job_folder
 from lendwise.sources.tables import path_exists, read_table
 from lendwise.streaming.sources import run_until_caught_up, stream_table
@@ -52,12 +52,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 TOTALS = "risk_label string, n long, batch_id long"
 
 
-def latest_totals(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The totals written by the latest batch before ``before``, or None."""
+def latest_totals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The totals written by the latest batch of all, or before ``before``; None if there is none."""
     if not path_exists(spark, path):
         return None
     written = spark.read.schema(TOTALS).parquet(path)
-    last = written.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    earlier = written if before is None else written.where(F.col("batch_id") < before)
+    last = earlier.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
     return written.where(F.col("batch_id") == last).drop("batch_id")
@@ -72,12 +73,12 @@ def band_count_stream(
     shuffle), weighted by (applicant rows x history rows per label), and
     added to the totals of the previous batch.  The new totals are written
     under the batch id, so a replayed batch recomputes the same totals from
-    the same predecessor, and are published to ``<output>/counts``.  Each
-    batch reads only the previous totals, a few rows, never the whole past.
+    the same predecessor.  Each batch reads only the previous totals, a few
+    rows, never the whole past.  ``running_counts`` reads the newest; nothing
+    that it may be reading is ever overwritten by a later batch.
     """
     weights = pf.label_weights(applicants, history)
     totals_path = f"{output}/totals"
-    counts_path = f"{output}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,13 +92,17 @@ def band_count_stream(
         totals = increments if previous is None else previous.unionByName(increments)
         totals = totals.groupBy("risk_label").agg(F.sum("n").cast("long").alias("n"))
         write_batch(totals.coalesce(1), totals_path, batch_id)
-        latest = spark.read.schema(TOTALS).parquet(totals_path).where(F.col("batch_id") == batch_id).drop("batch_id")
-        latest.coalesce(1).write.mode("overwrite").parquet(counts_path)
 
     writer = loans.writeStream.foreachBatch(process)
     return run_until_caught_up(writer, checkpoint)
 
 
+def running_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Portfolio rows per rule label after the newest batch; no rows before the first."""
+    found = latest_totals(spark, f"{output}/totals")
+    return spark.createDataFrame([], "risk_label string, n long") if found is None else found
+
+
 #: Once the stream is consumed the counts equal the batch rule-label distribution.
 STREAMING_RULE_BAND_COUNTS_SQL = RULE_RISK_DISTRIBUTION_SQL
 
@@ -112,7 +117,7 @@ def streaming_rule_band_counts(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/output",
         f"{root}/checkpoint",
     )
-    return spark.read.schema("risk_label string, n long").parquet(f"{root}/output/counts")
+    return running_counts(spark, f"{root}/output")
 
 
 # ---------------------------------------------------------------------------
@@ -174,15 +179,18 @@ def incremental_scoring_stream(
     """Score loans that arrived since the last run and append them to the results.
 
     The file source remembers which loan files were processed, so a run
-    picks up only new arrivals and resumes after a stop.  Rows with a null
-    or NaN numeric feature go to ``<output>/quarantine``.
+    picks up only new arrivals and resumes after a stop.  A batch is joined once
+    and written to ``<output>/portfolio``.  From there, rows with a null or NaN
+    numeric feature go to ``<output>/quarantine`` and the others are scored.
     """
     profiles = pf.applicant_profiles(applicants, history)
     columns = ["loan_id", *RESULT_COLUMNS]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        joined = salted_join(batch, profiles, KEY, spread_by=["loan_id"])
-        labelled = joined.withColumn("risk_label", rule_risk_label())
+        joined = salted_join(batch, profiles, KEY, spread_by=["loan_id"]).withColumn("risk_label", rule_risk_label())
+        write_batch(joined, f"{output}/portfolio", batch_id)
+        stored = batch.sparkSession.read.schema(joined.schema.add("batch_id", "long")).parquet(f"{output}/portfolio")
+        labelled = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(pf.quarantined_rows(labelled), f"{output}/quarantine", batch_id)
         scored = score(fitted, pf.usable_rows(labelled)).select(*columns)
         write_batch(scored, f"{output}/results", batch_id)
@@ -202,4 +210,4 @@ def incremental_portfolio_scoring(spark: SparkSession, folder: str) -> DataFrame
         f"{root}/output",
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(f"{root}/output/results").drop("batch_id")
+    return spark.read.schema(StructType([LOAN_DETAILS["loan_id"], *RESULT_SCHEMA])).parquet(f"{root}/output/results")

@@ -221,3 +221,14 @@ def test_scoring_job_reports_row_counts_and_accuracy(spark, tables_root, scratch
     assert float(accuracy["accuracy_pct"]) == run.accuracy_pct
     exported = b.read_results(spark, run.results_path)
     assert b.scored_results(spark, run).exceptAll(exported).count() == 0
+
+
+def test_published_facts_are_counted_without_scoring_again(spark, tables_root, monkeypatch):
+    from lendwise.plans import batch_jobs
+
+    runs, load = [], batch_jobs.warehouse_fact_load
+    monkeypatch.setattr(batch_jobs, "warehouse_fact_load", lambda *args: runs.append(1) or load(*args))
+    counts = [sorted(map(tuple, batch_jobs.warehouse_risk_counts(spark, f"{tables_root}/odd").collect())) for _ in range(2)]
+    assert len(runs) == 1 and counts[0] == counts[1]
+    batch_jobs.warehouse_risk_counts(spark, f"{tables_root}/sf0.001")
+    assert len(runs) == 2

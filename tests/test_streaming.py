@@ -70,7 +70,7 @@ def test_resume_after_stop_counts_each_loan_once(spark, tables_root, scratch_dir
         _publish(spark, pieces[i], incoming, f"loan_details_{i}.parquet")
     ps.band_count_stream(stream_table(spark, incoming, "loan_details", 1), applicants, history, out, ck)
 
-    got = rows_of_spark(spark.read.parquet(f"{out}/counts"))
+    got = rows_of_spark(ps.running_counts(spark, out))
     assert_same_rows(got, rows_of_sql(duck(folder), q.RULE_RISK_DISTRIBUTION_SQL))
     assert spark.read.parquet(f"{out}/totals").select("batch_id").distinct().count() == 3
 
