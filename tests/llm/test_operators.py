@@ -216,6 +216,7 @@ NOTICES = {
     "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "BSD": "This work is released under a BSD-style license.",
     "CC-BY-4.0": "This work is licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0.",
@@ -283,3 +284,39 @@ def test_toxicity_is_learned_from_words(spark, nothing):
     assert np.mean([(scores[i] > 0.5) == (i % 4 == 0) for i in range(400, 800)]) > 0.97
     assert scores[900] == scores[901] < 0.5
     assert toxicity.scored(nothing, model).count() == 0
+
+
+def test_notices_that_are_easily_missed_or_taken_for_one(spark):
+    # Made-up projects.
+    forms = {
+        "Data available under CC Zero.": ["CC0-1.0"],
+        "# Released under\n# MIT": ["MIT"],
+        "MIT License\n\nCopyright (c) 2020 A. Holder": ["MIT"],
+        "MIT License\nCopyright (c) 2020 A. Holder": ["MIT"],
+        "Apache License\n  Version 2.0, January 2004": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["GPL-3.0-only"],
+        "Foo is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Released under a BSD-style license.": ["BSD"],
+        "Foo is dedicated to the public domain under CC0.": ["CC0-1.0"],
+        "Licensed under the EUPL-1.2.": ["EUPL-1.2"],
+        "Licensed under the Artistic License 2.0": ["Artistic-2.0"],
+        "Distributed under the WTFPL.": ["WTFPL"],
+        "Foo is no longer licensed under the MIT License.": None,
+        "Foo isn't licensed under the GPL.": None,
+        "Foo may not be distributed under the MIT License.": None,
+        "They sat under the tree and talked of the MIT License.": None,
+        "A license to sing. Rights of all kinds.": None,
+    }
+    rows = [(i, text, "", 0) for i, text in enumerate(forms)] * 2
+    docs = spark.createDataFrame(rows, DOCS)
+    found = licences.licence_notices(docs).collect()
+    got = {r.doc_id: r.licences for r in found}
+    assert {text: got.get(i) for i, text in enumerate(forms)} == forms and len(got) == len(found)
+
+
+def test_passing_over_sentences_changes_no_result(spark, medium_dir):
+    texts = [*NOTICES.values(), "Released under\n * MIT", "Subject\nto the MIT License"]
+    docs = spark.createDataFrame([(-i, t) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    docs = docs.union(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"))
+    some, every = (sorted(map(tuple, licences.licence_notices(docs, telling).collect())) for telling in (True, False))
+    assert some == every and len(some) > len(texts)
