@@ -279,7 +279,8 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 2, strength: float
     chunk = F.pmod(F.xxhash64("row", "text"), F.lit(parts)).cast("int")
     # Read twice below, by equal plans, so that the texts are shuffled once.
     dealt = rows.withColumn("chunk", chunk).repartition(parts, "chunk")
-    answers = dealt.groupBy("chunk").applyInArrow(_requests(order, parts), _REQUESTS).groupBy("part").applyInArrow(_answers, _ANSWERS)
+    requests = dealt.groupBy("chunk").applyInArrow(_requests(order, parts), _REQUESTS)
+    answers = requests.repartition(parts, "part").groupBy("part").applyInArrow(_answers, _ANSWERS)
     kinds = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     schema = StructType([rows.schema["row"]])
     for name, kind in kinds.items():

@@ -1,8 +1,9 @@
 """Sources mixed to target weights by Pareto order sampling.
 
 Each source gets a target in words.  A document's expected number of copies
-is its source's target over the source's size, times the document's own weight
-where one is given.  Its whole copies are certain.  The rest is an inclusion
+is its own weight times a factor that lets its source come to the target; what
+documents at the most copies cannot take goes to the others of the source.  Its
+whole copies are certain.  The rest is an inclusion
 probability p, and the documents are ranked by the odds of a random number u
 over the odds of p.  The lowest ranks are taken until the words that the
 certain copies leave open are filled; the last document fills up in part.
@@ -64,11 +65,39 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
+def length_weight(size: Column) -> Column:
+    """Weight of a document by its words: short texts say little, so up to 1,000 words it grows from 0.5 to 1.5."""
+    return 0.5 + F.least(size, F.lit(1000)) / 1000.0
+
+
 def _expected(weight: Column) -> Column:
     """Copies of a document that the mix expects, from the plan of its source."""
-    return F.when(
-        F.col("weighted_size") > 0, F.least(F.lit(float(MOST_COPIES)), F.col("target") * weight / F.col("weighted_size"))
-    ).otherwise(0.0)
+    return F.coalesce(F.least(F.lit(float(MOST_COPIES)), F.col("factor") * weight), F.lit(0.0))
+
+
+def _with_factors(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with the ``factor`` of each source that, times the weights, fills its target.
+
+    The factor is worked out as if no document were at the most copies.  Then
+    those that are get these, and the factor of the others rises, until no more
+    documents reach the limit.  Each pass adds up two numbers per source.
+    """
+    most = float(MOST_COPIES)
+    whole = F.col("target") >= most * F.col("source_size")
+    plan = plan.withColumn("factor", F.when(whole, 1e300).otherwise(F.try_divide("target", "weighted_size")))
+    while True:
+        at_most = F.col("factor") * F.col("weight") >= most
+        parts = _of_source(sizes, plan).groupBy(F.col("source").alias("s")).agg(
+            F.sum(F.when(at_most, F.col("size"))).alias("full"),
+            F.sum(F.when(~at_most, F.col("size") * F.col("weight"))).alias("open"),
+        )
+        risen = F.try_divide(F.col("target") - most * F.coalesce("full", F.lit(0)), F.col("open"))
+        grows = F.coalesce(risen > F.col("factor") * (1 + 1e-9), F.lit(False))
+        joined = plan.join(parts, F.col("source").eqNullSafe(F.col("s")), "left")
+        plan = staged(joined.withColumns({"factor": F.when(grows, risen).otherwise(F.col("factor")), "grew": grows}).drop("s", "full", "open"), "factors")
+        if plan.where("grew").isEmpty():
+            return plan.drop("grew")
+        plan = plan.drop("grew")
 
 
 def _rank(doc_id: Column, expected: Column) -> Column:
@@ -82,8 +111,8 @@ def _rank(doc_id: Column, expected: Column) -> Column:
 def mixing_plan(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: float = TOTAL_SHARE) -> DataFrame:
     """What to take of each source, from ``doc_id``, ``source``, ``size`` and ``weight`` of every document.
 
-    Returns one row per source: ``source``, ``source_size``, ``weighted_size``,
-    ``target``, and the rank up to which documents are taken once more
+    Weights are 0 or more.  Returns one row per source: ``source``,
+    ``source_size``, ``weighted_size``, ``target``, ``factor``, and the rank up to which documents are taken once more
     (``last_rank``) with the share taken at that rank itself (``last_share``).
     """
     sources = sizes.groupBy("source").agg(
@@ -92,7 +121,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: float
     sources = staged(sources, "sources")
     targets = source_targets(sources.select("source", "source_size"), weights, share)
     targets = targets.withColumnRenamed("source", "s").drop("source_size")
-    plan = staged(sources.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "targets")
+    plan = _with_factors(sizes, staged(sources.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "targets"))
     ranked = _with_plan(sizes, plan).select(
         "source",
         "size",
@@ -124,11 +153,15 @@ def mixing_plan(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: float
     return staged(plan.join(last, F.col("source").eqNullSafe(F.col("s")), "left").drop("s"), "plan")
 
 
+def _of_source(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each document with its source's plan."""
+    plan = plan.withColumnRenamed("source", "s")
+    return sizes.join(plan, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+
+
 def _with_plan(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document with its source's plan, its expected copies and its rank."""
-    plan = plan.withColumnRenamed("source", "s")
-    joined = sizes.join(plan, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
-    joined = joined.withColumn("expected", _expected(F.col("weight")))
+    joined = _of_source(sizes, plan).withColumn("expected", _expected(F.col("weight")))
     return joined.withColumn("rank", _rank(F.col("doc_id"), F.col("expected")))
 
 
@@ -147,7 +180,8 @@ def with_shares(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     docs = read_table(spark, folder, "documents")
-    sizes = staged(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), F.lit(1.0).alias("weight")), "sizes")
+    sizes = docs.select("doc_id", "source", text_size(F.col("text")).alias("size"))
+    sizes = staged(sizes.withColumn("weight", length_weight(F.col("size"))), "sizes")
     return with_shares(sizes, mixing_plan(sizes)).select(
         "doc_id", "size", "source_size", "target", F.round(F.col("share") * F.col("size")).cast("long").alias("taken")
     )

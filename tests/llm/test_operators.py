@@ -205,6 +205,31 @@ def test_licences(spark, nothing):
     assert licences.licence_notices(nothing).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.4, 1.5, 5.0])
+def test_unequal_weights_meet_the_targets(spark, share):
+    pick = random.Random(8)
+    rows = [(i, f"s{i % 4}", pick.randrange(0, 90), float(pick.choice([0.1, 1, 1, 2, 4, 30]))) for i in range(4000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
+    found = mixing.with_shares(sizes, mixing.mixing_plan(sizes, (5, 2, 1, 1), share)).collect()
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        assert sum(r.share * r.size for r in own) == pytest.approx(own[0].target, rel=1e-3)
+        mean = lambda weight: np.mean([r.share for r in own if r.weight == weight])
+        assert mean(0.1) <= mean(1) <= mean(30) + 1e-9 and max(r.share for r in own) <= mixing.MOST_COPIES
+    if share < 1:
+        assert mean(0.1) < mean(1) < mean(4)
+
+
+def test_copies_of_a_document_stay_apart(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    mixed = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, medium_dir).select("doc_id").collect()]
+    last, gaps = {}, []
+    for place, doc_id in enumerate(mixed):
+        gaps += [place - last[doc_id]] if doc_id in last else []
+        last[doc_id] = place
+    assert len(gaps) > 300 and min(gaps) > 100
+
+
 #: The usual notice of each licence; the rest of a text is made up.
 NOTICES = {
     "BSD-3-Clause": "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
