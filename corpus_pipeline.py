@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendwise.llm.mixing import mixing_plan, text_size, with_shares
+from lendwise.llm.mixing import MOST_COPIES, length_weight, mixing_plan, text_size, with_shares
 from lendwise.llm.neardup import near_duplicates
 from lendwise.llm.packing import packed
 from lendwise.llm.quality import document_measures, judged_documents
@@ -54,12 +55,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target; a part of a document is rounded."""
-    weight = F.lit(1.0).alias("weight")
-    plan = mixing_plan(staged(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), weight), "sizes"))
+    """Repeat or leave out documents so that each source comes near its target; a part of a document is rounded.
+
+    All first copies come before all second ones, so that a training sequence
+    does not hold the same text twice.
+    """
+    sizes = docs.select("doc_id", "source", text_size(F.col("text")).alias("size"))
+    plan = mixing_plan(staged(sizes.withColumn("weight", length_weight(F.col("size"))), "sizes"))
+    weight = length_weight(text_size(F.col("text"))).alias("weight")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", weight)
-    copies = F.floor(F.col("share") + 0.5).cast("int")
-    return with_shares(rows, plan).select(F.explode(F.array_repeat("row", copies)).alias("row")).select("row.*")
+    copies = with_shares(rows, plan).select("row", F.floor(F.col("share") + 0.5).alias("copies"))
+    rounds = [copies.where(F.col("copies") > i).select("row.*") for i in range(MOST_COPIES)]
+    return reduce(DataFrame.unionAll, rounds)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
