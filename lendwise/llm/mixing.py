@@ -31,6 +31,9 @@ MOST_COPIES = 2
 #: Ranges that a source's ranks are counted in.
 RANGES = 4096
 
+#: Ranges of weights that differ by a factor of e.
+WEIGHT_STEPS = 1000
+
 #: Seed of the random numbers, which depend on the document alone.
 SEED = 20
 
@@ -75,29 +78,32 @@ def _expected(weight: Column) -> Column:
     return F.coalesce(F.least(F.lit(float(MOST_COPIES)), F.col("factor") * weight), F.lit(0.0))
 
 
-def _with_factors(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """``plan`` with the ``factor`` of each source that, times the weights, fills its target.
+def _by_weight(sizes: DataFrame) -> DataFrame:
+    """Words per source and narrow range of weights (``step``; null for weight 0)."""
+    step = F.round(F.ln("weight") * WEIGHT_STEPS).alias("step")
+    return sizes.groupBy("source", step).agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * F.col("weight")).alias("weighted")
+    )
+
 
-    The factor is worked out as if no document were at the most copies.  Then
-    those that are get these, and the factor of the others rises, until no more
-    documents reach the limit.  Each pass adds up two numbers per source.
+def _factors(by_weight: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``factor`` of each source that, times the weights, fills its target.
+
+    If the documents of the k highest ranges of weights are at the most
+    copies, the others need a certain factor to fill the rest of the target.
+    Of these factors, one for each k, the largest is the wanted one: a smaller
+    k lets documents count for more than the most copies, a larger one gives
+    some more than their weight asks for.
     """
     most = float(MOST_COPIES)
+    heaviest = Window.partitionBy("source").orderBy(F.desc_nulls_last("step"))
+    heavier = F.coalesce(F.sum("size").over(heaviest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum("weighted").over(heaviest.rowsBetween(0, Window.unboundedFollowing))
+    ranges = by_weight.select("source", heavier.alias("heavier"), others.alias("others"))
+    needed = F.try_divide(F.col("target") - most * F.col("heavier"), F.col("others"))
     whole = F.col("target") >= most * F.col("source_size")
-    plan = plan.withColumn("factor", F.when(whole, 1e300).otherwise(F.try_divide("target", "weighted_size")))
-    while True:
-        at_most = F.col("factor") * F.col("weight") >= most
-        parts = _of_source(sizes, plan).groupBy(F.col("source").alias("s")).agg(
-            F.sum(F.when(at_most, F.col("size"))).alias("full"),
-            F.sum(F.when(~at_most, F.col("size") * F.col("weight"))).alias("open"),
-        )
-        risen = F.try_divide(F.col("target") - most * F.coalesce("full", F.lit(0)), F.col("open"))
-        grows = F.coalesce(risen > F.col("factor") * (1 + 1e-9), F.lit(False))
-        joined = plan.join(parts, F.col("source").eqNullSafe(F.col("s")), "left")
-        plan = staged(joined.withColumns({"factor": F.when(grows, risen).otherwise(F.col("factor")), "grew": grows}).drop("s", "full", "open"), "factors")
-        if plan.where("grew").isEmpty():
-            return plan.drop("grew")
-        plan = plan.drop("grew")
+    joined = ranges.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    return joined.groupBy("source", "source_size", "target").agg(F.max(F.when(whole, 1e300).otherwise(needed)).alias("factor"))
 
 
 def _rank(doc_id: Column, expected: Column) -> Column:
@@ -112,16 +118,13 @@ def mixing_plan(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: float
     """What to take of each source, from ``doc_id``, ``source``, ``size`` and ``weight`` of every document.
 
     Weights are 0 or more.  Returns one row per source: ``source``,
-    ``source_size``, ``weighted_size``, ``target``, ``factor``, and the rank up to which documents are taken once more
-    (``last_rank``) with the share taken at that rank itself (``last_share``).
+    ``source_size``, ``target``, ``factor``, and the rank up to which documents
+    are taken once more (``last_rank``) with the share taken at that rank
+    itself (``last_share``).
     """
-    sources = sizes.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighted_size")
-    )
-    sources = staged(sources, "sources")
-    targets = source_targets(sources.select("source", "source_size"), weights, share)
-    targets = targets.withColumnRenamed("source", "s").drop("source_size")
-    plan = _with_factors(sizes, staged(sources.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "targets"))
+    by_weight = staged(_by_weight(sizes), "weights")
+    targets = source_targets(by_weight.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share)
+    plan = staged(_factors(by_weight, staged(targets, "targets")), "factors")
     ranked = _with_plan(sizes, plan).select(
         "source",
         "size",
