@@ -191,6 +191,35 @@ def test_archives_round_trip(spark, scratch_dir):
     assert [r.url_key for r in rows] == sorted(r.url_key for r in rows)
 
 
+def test_records_are_fetched_through_the_index(spark, scratch_dir, monkeypatch):
+    # Random letters hardly compress, so that the pages fill several archives of one task.
+    pick = random.Random(3)
+    pages = {i: "".join(pick.choices("abcdefghijklmnopqrstuvwxyzäöü\r\n", k=pick.choice([0, 10, 40_000]))) for i in range(60)}
+    rows = [(i, f"http://site{i % 7}.example/{i % 5}", text) for i, text in pages.items()]
+    monkeypatch.setattr(warc, "RANGE_CAPTURES", 20)
+    folder = f"{scratch_dir}/fetched"
+    spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.parquet(f"{scratch_dir}/large-pages")
+    warc.write_archives(spark.read.parquet(f"{scratch_dir}/large-pages"), folder, "2026-01-01T00:00:00Z", 100_000)
+    index = warc.capture_index(spark, folder)
+    captures = index.collect()
+    assert len({c.archive for c in captures}) > 3
+    assert [(c.url_key, c.page_id) for c in captures] == sorted((warc.url_key(url), i) for i, url, _ in rows)
+    origin = {c.page_id: c.refers_to for c in captures}
+    for i, payload in warc.payloads(spark, folder, index.where("page_id % 3 = 0")).collect():
+        assert payload == (pages[i].encode() if origin[i] is None else None)
+
+
+def test_archives_of_no_pages(spark, scratch_dir):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/none", "2026-01-01T00:00:00Z")
+    assert warc.capture_index(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_ports_have_histories_of_their_own():
+    assert warc.url_key("http://www.a.example:8080/x") == "example,a:8080)/x"
+    assert warc.url_key("http://a.example:80/x") == warc.url_key("https://A.example:443/x") == "example,a)/x"
+    assert warc.url_key("http://a.example:port/") == "http://a.example:port/"
+
+
 def test_loser_tree_merges_any_number_of_runs():
     pick = random.Random(1)
     for k in range(12):
