@@ -99,6 +99,25 @@ def word_hashes(words: Words) -> np.ndarray:
     return out
 
 
+def word_codes(words: Words) -> np.ndarray:
+    """A number for each word, the same for equal words of this batch only."""
+    data = words.data[~_SPACE[words.data]]
+    ends = np.cumsum(words.ends - words.starts, dtype=np.int64)
+    buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]
+    found = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).dictionary_encode()
+    return found.indices.to_numpy(zero_copy_only=False)
+
+
+def spaced(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen words in a row, each followed by one space, and where each ends, its space included."""
+    starts, ends = words.starts[chosen], words.ends[chosen] + 1
+    steps = np.zeros(len(words.data) + 1, np.int8)
+    steps[starts] += 1
+    steps[ends] -= 1
+    data = words.data[np.cumsum(steps[:-1], dtype=np.int8) > 0]
+    return np.where(_SPACE[data], np.uint8(0x20), data), np.cumsum(ends - starts)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive values, in O(log size) passes.
 

@@ -79,11 +79,33 @@ def test_suffixes_around_a_common_passage_are_split(spark, monkeypatch):
     passage = " ".join(f"p{i}" for i in range(20))
     rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), passage, *(f"b{i}x{k}" for k in range(30))])) for i in range(200)]
     docs = spark.createDataFrame([*rows, (900, rows[7][1])], "doc long, text string").repartition(3)
-    sizes = substrings.suffix_paths(docs, 35).where("names IS NOT NULL").groupBy("phrase").agg(F.sum("suffixes").alias("n"))
+    parts = substrings._large_phrases(docs, 35, 400)
+    sizes = substrings.suffix_paths(docs, 35, parts).where("path IS NOT NULL").groupBy("phrase").agg(F.sum("suffixes").alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= 400
     assert {(r.doc, sum(s.suffixes for s in r.spans)) for r in substrings.repeated_spans(docs, 35).collect()} == {(7, 46), (900, 46)}
 
 
+def test_places_that_only_seem_to_repeat_stay(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared = words("s", 40)
+    rows = [(1, words("a", 10) + shared + words("b", 60)), (2, shared + words("c", 70)), (3, words("d", 90)), (4, words("\u00e9", 34) + ["x"])]
+    # Spans as equal names of different words would give them: all sequences of every text.
+    given = [(i, " \n".join(w), [(0, len(w) - 34)]) for i, w in rows]
+    docs = spark.createDataFrame(given, "doc long, text string, spans array<struct<start: long, suffixes: long>>")
+    for partitions in (1, 4):
+        found = substrings.confirmed_spans(docs.repartition(partitions), 35, {}).collect()
+        starts = {(r.doc, s.start + k) for r in found for s in r.spans for k in range(s.suffixes)}
+        assert starts == {(1, 10 + k) for k in range(6)} | {(2, k) for k in range(6)}
+
+
+@pytest.mark.parametrize("depth", [1, 2, 7, 35])
+def test_nodes_are_equal_for_equal_words_only(depth):
+    codes = np.array([random.Random(depth).randrange(2) for _ in range(40)] * 3 + [5])
+    nodes = substrings._word_nodes(codes, depth)
+    windows = [tuple(codes[i : i + depth]) for i in range(len(codes) - depth + 1)]
+    assert len(nodes) == len(windows) and len(set(zip(nodes.tolist(), windows))) == len(set(windows)) == len(set(nodes.tolist()))
+
+
 @pytest.mark.parametrize("block", [neardup.BLOCK_SHINGLES, 100])
 def test_near_duplicates(spark, nothing, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK_SHINGLES", block)
