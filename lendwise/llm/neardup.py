@@ -7,9 +7,12 @@
 3. Signatures are cut into bands.  Texts that share a band are candidates.
    Each is tied to the band's first text, not to every other, and connected
    ties form candidate groups.
-4. Inside a group the full sets are compared.  Groups beyond one task's memory
-   are dealt into blocks, and each pair of blocks is compared in a task of its
-   own.  Only links that join two parts of a group are passed on.
+4. Inside a group the full sets are compared.  A group beyond one task's memory
+   is either a chain of texts that hardly resemble each other, and then only
+   texts that share a band are compared, or it is dealt into blocks, and each
+   pair of blocks is compared in a task of its own.  What sends fewer texts is
+   chosen; both find every link between candidates.  Only links that join two
+   parts of a group are passed on.
 """
 
 from __future__ import annotations
@@ -143,7 +146,7 @@ def _compare(size: int, percent: int):
         key, ids, sets, found = None, [], [], []
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                keys = zip(*(part.column(c).to_pylist() for c in ("component", "low", "high")))
+                keys = zip(*(part.column(c).to_pylist() for c in ("group", "low", "high")))
                 for k, i, s in zip(keys, part.column("doc_id").to_pylist(), _sets(part.column("text"), size)):
                     if k != key:
                         found += _group_links(ids, sets, percent) if len(ids) > 1 else []
@@ -161,20 +164,49 @@ def _compare(size: int, percent: int):
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
+def _by_band(groups: DataFrame, large: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Large groups that are cheaper to compare band by band: their texts with the bucket and its number of blocks.
+
+    Buckets that hold the same texts are compared once.
+    """
+    inside = staged(
+        groups.join(large.select("component"), "component").withColumnRenamed("node", "doc_id").join(buckets, "doc_id"), "buckets"
+    )
+    members = F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    parts = (
+        inside.groupBy("component", "bucket")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), members)
+        .where("n > 1")
+        .groupBy("component", "n", "size", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES))
+    )
+    sent = parts.groupBy("component").agg(F.sum(F.col("size") * F.col("blocks")).alias("sent"))
+    cheaper = sent.join(large, "component").where(F.col("sent") < F.col("size") * F.col("blocks")).select("component")
+    chosen = parts.join(cheaper, "component").select("component", "bucket", "blocks")
+    return staged(inside.join(chosen, ["component", "bucket"]).select("doc_id", "component", "bucket", "blocks"), "by-band")
+
+
 def _candidate_blocks(classes: DataFrame) -> DataFrame:
-    """Each candidate text with the pairs of blocks (component, low, high) that it is compared in."""
+    """Each candidate text with the pairs of blocks (group, low, high) that it is compared in."""
     buckets = classes.where("bands IS NOT NULL").select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     ties = buckets.join(shared, "bucket").select(F.col("doc_id").alias("a"), "b")
     sizes = classes.where("bands IS NOT NULL").select(F.col("doc_id").alias("node"), "n_shingles")
     groups = staged(components(ties).join(sizes, "node"), "candidates")
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    blocks = groups.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    blocks = staged(blocks.withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES)), "blocks")
+    by_band = _by_band(groups, blocks.where("blocks > 1"), buckets)
+    whole = blocks.join(by_band.select("component").distinct(), "component", "left_anti")
+    rows = (
+        groups.join(whole, "component")
+        .select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "blocks")
+        .union(by_band.select("doc_id", F.xxhash64("component", "bucket"), "blocks"))
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (
-        groups.join(blocks, "component")
-        .select(F.col("node").alias("doc_id"), "component", own.alias("own"), other.alias("other"))
-        .select("doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return rows.select("doc_id", "group", own.alias("own"), other.alias("other")).select(
+        "doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
 
@@ -204,8 +236,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     compared = (
         # The texts' side is dealt out unsorted, whatever the candidates' number.
         texts.join(_candidate_blocks(classes).hint("shuffle_hash"), "doc_id")
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
+        .repartition("group", "low", "high")
+        .sortWithinPartitions("group", "low", "high")
         .mapInArrow(_compare(shingle_words, percent), "a long, b long")
     )
     linked = components(compared).withColumnRenamed("node", "first")

@@ -133,6 +133,20 @@ def test_near_duplicates(spark, nothing, monkeypatch, block):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_a_chain_of_weak_candidates_is_not_compared_as_one_group(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 40)
+    chain = [(i, 10, [i, i + 1, -i]) for i in range(100)]
+    alike = [(500 + i, 10, [1000, 1001, 1002]) for i in range(12)]
+    rows = spark.createDataFrame(chain + alike, "doc_id long, n_shingles long, bands array<long>")
+    groups = {}
+    for r in neardup._candidate_blocks(rows).distinct().collect():
+        groups.setdefault((r.group, r.low, r.high), set()).add(r.doc_id)
+    together = lambda a, b: any({a, b} <= g for g in groups.values())
+    assert all(together(i, i + 1) for i in range(99))
+    assert all(together(500 + i, 500 + k) for i in range(12) for k in range(i))
+    assert max(len(g) for g in groups.values() if min(g) < 500) == 2
+
+
 def test_documents_stored_repeatedly_stay_once_and_whole(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
     rows = [(1, text("a"), "s", 60)] * 3 + [(None, text("b"), "s", 60)] * 2 + [(2, text("c"), "s", 60), (2, text("d"), "s", 60)]
