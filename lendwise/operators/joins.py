@@ -61,6 +61,7 @@ def salted_join(
     min_rows: int | None = None,
     max_salts: int | None = None,
     condition: Column | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that splits the hot keys of ``large``.
 
@@ -73,7 +74,8 @@ def salted_join(
     The result has ``key`` once, then the other columns of ``large`` and of
     ``small``.  Null keys match nothing; where the join keeps their rows, they
     are spread as well.  ``condition`` is a further test on a pair of rows, over
-    columns that only one side has.
+    columns that only one side has.  ``strategy`` is a join hint such as "merge",
+    for a ``small`` whose number of rows cannot be told from the size of its files.
     """
     partitions = shuffle_partitions(large.sparkSession)
     hot = F.broadcast(hot_keys(large, key, partitions, min_rows, max_salts))
@@ -93,6 +95,8 @@ def salted_join(
     ).drop(_SALTS)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a salted join: {how}")
+    if strategy:
+        small_salted = small_salted.hint(strategy)
     if condition is None:
         return large_salted.join(small_salted, [key, SALT], how).drop(SALT)
     renamed = small_salted.withColumnsRenamed({key: "_small_key", SALT: "_small_salt"})

@@ -151,15 +151,23 @@ SCORECARD_VS_RULE_AGREEMENT_SQL = (
 )
 
 
-def late_records(records: DataFrame, arrivals: DataFrame, source: str) -> DataFrame:
-    """Records (record_id, dated_at) dated before one that had arrived strictly earlier, and by how many seconds.
+def arrived_records(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Records (record_id, dated_at) with the earliest of their ``arrivals`` (record_id, arrived_at), which may repeat.
 
-    ``arrivals`` (record_id, arrived_at) may repeat; the earliest counts.  The
-    latest date so far is kept per arrival time, in two steps: over days, whose
-    number is small whatever the data size, and over the times within a day.
+    Ids and times take little room in files, so that a table of millions of rows
+    can look small enough to broadcast.  The merge join keeps both sides off the driver.
     """
     first = arrivals.groupBy("record_id").agg(F.min("arrived_at").alias("arrived_at"))
-    arrived = records.join(first, "record_id")
+    return records.join(first.hint("merge"), "record_id")
+
+
+def late_records(arrived: DataFrame, source: str) -> DataFrame:
+    """``arrived_records`` dated before one that had arrived strictly earlier, and by how many seconds.
+
+    The latest date so far is kept per arrival time, in two steps: over days, whose
+    number is small whatever the data size, and over the times within a day.
+    ``arrived`` is read several times.
+    """
     day = F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).alias("day")
     times = arrived.groupBy("arrived_at", day).agg(F.max("dated_at").alias("latest"))
     before = lambda window: F.max("latest").over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -169,7 +177,7 @@ def late_records(records: DataFrame, arrivals: DataFrame, source: str) -> DataFr
     times = times.select("arrived_at", F.greatest("days_before", "same_day").alias("latest_before"))
     late_by = F.unix_micros("latest_before") - F.unix_micros("dated_at")
     return (
-        salted_join(arrived, times, "arrived_at", spread_by=["record_id"])
+        salted_join(arrived, times, "arrived_at", spread_by=["record_id"], strategy="merge")
         .where("latest_before > dated_at")
         .select(
             F.lit(source).alias("source"), "record_id", "dated_at", "arrived_at",
@@ -181,25 +189,27 @@ def late_records(records: DataFrame, arrivals: DataFrame, source: str) -> DataFr
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Loans and application forms that arrived after later-dated ones, to size the streams' lateness allowance.
 
-    The records are written once; their number and largest delay per source are
-    written beside them and logged.
+    Records are joined to their arrivals once and stored.  The late ones are
+    written beside them, and their number and largest delay per source are logged.
     """
     loans, loads, forms, receipts = read_sources(
         spark, folder, "loan_details", "loan_arrivals", "loan_applications", "form_receipts"
     )
     text_id = F.col("loan_id").cast("string").alias("record_id")
-    late_loans = late_records(
-        loans.select(text_id, F.col("applied_at").alias("dated_at")),
-        loads.select(text_id, F.col("loaded_at").alias("arrived_at")),
-        "loan_details",
-    )
-    late_forms = late_records(
-        forms.groupBy(F.col(KEY).alias("record_id")).agg(F.min("submitted_at").alias("dated_at")),
-        receipts.select(F.col("application_id").alias("record_id"), F.col("received_at").alias("arrived_at")),
-        "loan_applications",
-    )
+    arrived = {
+        "loan_details": arrived_records(
+            loans.select(text_id, F.col("applied_at").alias("dated_at")),
+            loads.select(text_id, F.col("loaded_at").alias("arrived_at")),
+        ),
+        "loan_applications": arrived_records(
+            forms.groupBy(F.col(KEY).alias("record_id")).agg(F.min("submitted_at").alias("dated_at")),
+            receipts.select(F.col("application_id").alias("record_id"), F.col("received_at").alias("arrived_at")),
+        ),
+    }
     out = job_folder(spark, "late_arrivals", uuid.uuid4().hex)
-    late_loans.unionByName(late_forms).write.parquet(f"{out}/records")
+    for source, records in arrived.items():
+        records.write.parquet(f"{out}/arrived/{source}")
+        late_records(spark.read.parquet(f"{out}/arrived/{source}"), source).write.mode("append").parquet(f"{out}/records")
     late = spark.read.parquet(f"{out}/records")
     late_arrival_summary(late).coalesce(1).write.parquet(f"{out}/summary")
     for row in spark.read.parquet(f"{out}/summary").collect():

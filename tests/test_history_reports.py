@@ -28,3 +28,13 @@ def test_summary_counts_every_late_record(spark, tables_root):
     rows = {r["source"]: r for r in q.late_arrival_summary(late).collect()}
     assert sum(r["late_records"] for r in rows.values()) == late.count()
     assert max(r["largest"] for r in rows.values()) == late.agg(F.max("late_seconds")).first()[0]
+
+
+def test_records_and_arrivals_are_not_broadcast(spark):
+    """Ids are short in files and long in memory, so neither side may be collected."""
+    times = spark.range(1_000).select(F.col("id").cast("string").alias("record_id"), F.timestamp_seconds("id").alias("at"))
+    records, arrivals = (times.withColumnRenamed("at", name) for name in ("dated_at", "arrived_at"))
+    arrived = q.arrived_records(records, arrivals)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (arrived, q.late_records(arrived, "made_up"))]
+    assert "BroadcastHashJoin" not in plans[0]
+    assert all("LeftOuter" in line or "[day#" in line for line in plans[1].splitlines() if "BroadcastHashJoin" in line)
