@@ -122,3 +122,23 @@ def test_forest_does_not_depend_on_the_order_of_rows(spark, tables_root):
     digest = lambda m: score(m, rows).agg(F.sum(F.xxhash64("loan_id", "prob_high", "prob_low").cast("decimal(38,0)"))).first()[0]
     assert digest(one) == digest(other)
     rows.unpersist()
+
+
+def test_rows_are_laid_out_once_for_all_depths(spark, tables_root):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from lendwise.operators.forest import DEFAULT_FOREST, fit_by_depth, fit_risk_model
+    from lendwise.plans.model_reports import stored_usable_portfolio
+
+    rows = stored_usable_portfolio(spark, f"{tables_root}/odd").where("loan_id % 5 = 0")
+    read = spark.sparkContext.accumulator(0)
+    # Only the layout needs loan_id, so this counts the rows laid out.
+    counted = F.udf(lambda value: read.add(1) or value, "long").asNondeterministic()
+    settings = replace(DEFAULT_FOREST, stored_input=True)
+    by_depth = fit_by_depth(rows.withColumn("loan_id", counted("loan_id")), settings, (2, 4))
+    assert read.value == rows.count()
+    alone = fit_risk_model(rows, replace(settings, max_depth=4))
+    trees = lambda fitted: fitted.forest.toDebugString.split("\n", 1)[1]
+    assert trees(by_depth[4]) == trees(alone) != trees(by_depth[2])
