@@ -43,8 +43,12 @@ FILE_ROWS = 1_000_000
 
 
 def write_snapshot(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
-    """Write ``df`` as a header CSV folder, replacing the folder's previous contents."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
+    """Write ``df`` as a header CSV folder of gzip files, replacing the folder's previous contents.
+
+    As text the tables take several times the room of their Parquet files.
+    Readers tell the compression by the files' names.
+    """
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=file_rows, compression="gzip").csv(path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -232,3 +232,14 @@ def test_published_facts_are_counted_without_scoring_again(spark, tables_root, m
     assert len(runs) == 1 and counts[0] == counts[1]
     batch_jobs.warehouse_risk_counts(spark, f"{tables_root}/sf0.001")
     assert len(runs) == 2
+
+
+def test_snapshots_take_little_room_and_read_back(spark, scratch_dir):
+    # Made-up rows that repeat as an applicant's loans do.
+    rows = spark.range(20_000).select("id", F.concat(F.lit("Applicant "), F.expr("id div 5")).alias("name"), F.lit("Home Loan").alias("purpose"))
+    csv.write_snapshot(rows.coalesce(1), f"{scratch_dir}/rows")
+    text = rows.select(F.sum(F.length(F.concat_ws(",", "*")) + 1)).first()[0]
+    stored = sum(r["length"] for r in spark.read.format("binaryFile").load(f"{scratch_dir}/rows").select("length").collect())
+    assert stored < text / 3
+    back = csv.read_snapshot(spark, f"{scratch_dir}/rows", rows.schema)
+    assert back.count() == 20_000 and back.exceptAll(rows).count() == 0
