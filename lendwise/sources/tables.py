@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lendwise.schemas import SOURCE_SCHEMAS
 
 
+#: Options for writing tables that grow with the loan book.  The joined rows of an
+#: applicant lie together and repeat many values, which this codec stores in less
+#: room than Spark's default.
+COMPACT = {"compression": "zstd"}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lendwise.sources.tables import COMPACT
+
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -43,7 +45,7 @@ def point_table(spark: SparkSession, database: str, table: str, location: str, s
 def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, root: str) -> str:
     """Replace ``database.table`` with ``df``; returns the new storage location."""
     target = f"{root}/{database}.db/{table}/publish-{uuid.uuid4().hex}"
-    df.write.parquet(target)
+    df.write.options(**COMPACT).parquet(target)
     point_table(spark, database, table, target, df.schema, root)
     return target
 
