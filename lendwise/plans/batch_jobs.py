@@ -39,7 +39,7 @@ from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_TABLES, RESULT_COLUMNS
 from lendwise.session import job_folder
 from lendwise.sources import csv_snapshots as csv
 from lendwise.sources import warehouse as wh
-from lendwise.sources.tables import contents_tag, path_exists, read_table
+from lendwise.sources.tables import COMPACT, contents_tag, path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +119,7 @@ def run_scoring_job(
     sources, profile = {}, []
     for name, landed in read_landed(spark, landing_root).items():
         observed = Observation(f"profile_{name}")
-        landed.observe(observed, *null_profile_columns(landed)).write.mode("overwrite").parquet(
+        landed.observe(observed, *null_profile_columns(landed)).write.mode("overwrite").options(**COMPACT).parquet(
             f"{output_root}/staged/{name}"
         )
         profile += profile_rows(name, landed, observed.get)
@@ -139,12 +139,13 @@ def run_scoring_job(
         .withColumn("reason", pf.missing_feature(types=dict(loans.dtypes + applicants.dtypes + history.dtypes)))
         .observe(joined, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
+        .options(**COMPACT)
         .parquet(portfolio_path)
     )
     run.row_counts["portfolio"] = int(joined.get["rows"])
     log.info("row counts: %s", run.row_counts)
     portfolio = spark.read.parquet(portfolio_path)
-    portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(run.quarantine_path)
+    portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").options(**COMPACT).parquet(run.quarantine_path)
 
     usable = with_split(portfolio.where(F.col("reason").isNull()).drop("reason"), seed=settings.seed)
     # The training rows are read from the stored portfolio table.
@@ -157,7 +158,7 @@ def run_scoring_job(
     # executor costs a re-read, not a re-join, and nothing is held in memory.
     score(fitted, usable).drop("features", "probability", "rawPrediction", *CATEGORY_FEATURES.values()).write.mode(
         "overwrite"
-    ).parquet(run.scored_path)
+    ).options(**COMPACT).parquet(run.scored_path)
     scored = spark.read.parquet(run.scored_path)
     accuracy = accuracy_of(scored.where(F.col("split") == TEST)).first()
     run.accuracy_pct = accuracy["accuracy_pct"]
