@@ -385,11 +385,11 @@ def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     sources = _portfolio_sources(spark, folder)
     portfolio = pf.build_portfolio(*(sources[n] for n in PORTFOLIO_TABLES))
     out = f"{job_folder(spark, 'new_scores', _tag(folder))}"
-    portfolio.write.mode("overwrite").parquet(f"{out}/portfolio")
+    portfolio.write.mode("overwrite").options(**COMPACT).parquet(f"{out}/portfolio")
     portfolio = spark.read.parquet(f"{out}/portfolio")
-    pf.quarantined_rows(portfolio).write.mode("overwrite").parquet(f"{out}/quarantine")
+    pf.quarantined_rows(portfolio).write.mode("overwrite").options(**COMPACT).parquet(f"{out}/quarantine")
     scored = score(fitted, pf.usable_rows(portfolio)).select("loan_id", "applicant_id", "predicted_risk")
-    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    scored.write.mode("overwrite").options(**COMPACT).parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
 
