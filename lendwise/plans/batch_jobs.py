@@ -218,6 +218,11 @@ def dimension_key(*columns: str) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
+def dimension_rows(results: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each combination of values once, with its key, which is worked out per combination and never shuffled."""
+    return results.select(*columns).distinct().select(dimension_key(*columns).alias(key), *columns)
+
+
 def publish_star_schema(spark: SparkSession, results: DataFrame, warehouse_root: str) -> dict[str, str]:
     """Split results into a fact table and applicant, state and purpose dimensions.
 
@@ -225,18 +230,11 @@ def publish_star_schema(spark: SparkSession, results: DataFrame, warehouse_root:
     in the same pass that projects them: no join is needed to load, and
     joining the fact to its dimensions gives the results back exactly.
     """
-    keyed = results.select(
-        "*",
-        dimension_key(*APPLICANT_DIMENSION).alias("applicant_key"),
-        dimension_key("state").alias("state_key"),
-        dimension_key("loan_purpose").alias("purpose_key"),
+    keys = {"applicant_key": APPLICANT_DIMENSION, "state_key": ["state"], "purpose_key": ["loan_purpose"]}
+    tables = {f"dim_{key.removesuffix('_key')}": dimension_rows(results, key, columns) for key, columns in keys.items()}
+    tables["fact_loan_risk_star"] = results.select(
+        *[dimension_key(*columns).alias(key) for key, columns in keys.items()], *FACT_MEASURES
     )
-    tables = {
-        "dim_applicant": keyed.select("applicant_key", *APPLICANT_DIMENSION).distinct(),
-        "dim_state": keyed.select("state_key", "state").distinct(),
-        "dim_purpose": keyed.select("purpose_key", "loan_purpose").distinct(),
-        "fact_loan_risk_star": keyed.select("applicant_key", "state_key", "purpose_key", *FACT_MEASURES),
-    }
     return {name: wh.publish_table(spark, df, WAREHOUSE_DB, name, warehouse_root) for name, df in tables.items()}
 
 

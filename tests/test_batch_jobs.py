@@ -243,3 +243,14 @@ def test_snapshots_take_little_room_and_read_back(spark, scratch_dir):
     assert stored < text / 3
     back = csv.read_snapshot(spark, f"{scratch_dir}/rows", rows.schema)
     assert back.count() == 20_000 and back.exceptAll(rows).count() == 0
+
+
+def test_dimension_keys_are_not_shuffled(spark):
+    # Made-up applicants, each with two results.
+    results = spark.range(6).select(F.expr("id div 2").alias("applicant_id"), F.lit("x").alias("applicant_name"))
+    rows = b.dimension_rows(results, "applicant_key", ["applicant_id", "applicant_name"])
+    assert rows.count() == rows.select("applicant_key").distinct().count() == 3
+    keyed = results.select(b.dimension_key("applicant_id", "applicant_name").alias("applicant_key"), "*").distinct()
+    assert keyed.exceptAll(rows).count() == 0
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "applicant_key" not in plan[plan.index("Exchange"):]
