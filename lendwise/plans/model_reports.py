@@ -43,7 +43,7 @@ from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
 from lendwise.schemas import CATEGORY_FEATURES, FEATURE_NAMES, NUMERIC_FEATURES, PORTFOLIO_TABLES
 from lendwise.session import job_folder, shuffle_partitions
 from lendwise.sources.register import made_once
-from lendwise.sources.tables import contents_tag, read_sources
+from lendwise.sources.tables import COMPACT, contents_tag, read_sources
 
 KEY = "applicant_id"
 
@@ -61,7 +61,7 @@ def usable_portfolio(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 def stored_usable_portfolio(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """``usable_portfolio`` as a stored table, joined and written once while the source files stay the same."""
     name = f"usable {contents_tag(spark, folder, *PORTFOLIO_TABLES)} {seed}"
-    write = lambda path: usable_portfolio(spark, folder, seed).write.parquet(path)
+    write = lambda path: usable_portfolio(spark, folder, seed).write.options(**COMPACT).parquet(path)
     return spark.read.parquet(made_once(spark, job_folder(spark, "forests"), name, write))
 
 
