@@ -184,3 +184,14 @@ def score(fitted: FittedRiskModel, rows: DataFrame) -> DataFrame:
         column = f"prob_{name.lower()}"
         extra[column] = probs[fitted.labels.index(name)] if name in fitted.labels else F.lit(0.0)
     return scored.withColumns(extra)
+
+
+def scored_as(fitted: FittedRiskModel, scored: DataFrame, risk: str) -> DataFrame:
+    """The rows of ``scored`` that are predicted to be ``risk``.
+
+    They are told by their class number.  A filter on ``predicted_risk`` reads the
+    number three times to name it, and Spark runs the forest anew for each reading.
+    """
+    if risk not in fitted.labels:
+        return scored.where(F.lit(False))
+    return scored.where(F.col("prediction") == F.lit(float(fitted.labels.index(risk))))

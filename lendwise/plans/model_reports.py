@@ -17,7 +17,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions.ratios import percent_half_even
-from lendwise.functions.rules import fixed_order_risk, label_severity, rule_risk_label, severity_label
+from lendwise.functions.rules import HIGH, fixed_order_risk, label_severity, rule_risk_label, severity_label
 from lendwise.functions.text import canonical_text
 from lendwise.operators import portfolio as pf
 from lendwise.operators.features import (
@@ -38,6 +38,7 @@ from lendwise.operators.forest import (
     load_risk_model,
     save_risk_model,
     score,
+    scored_as,
 )
 from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
 from lendwise.schemas import CATEGORY_FEATURES, FEATURE_NAMES, NUMERIC_FEATURES, PORTFOLIO_TABLES
@@ -291,10 +292,9 @@ def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_risk_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows predicted HIGH: name, income, score, defaults, amount and state."""
-    return (
-        portfolio_scores(spark, folder)
-        .where(F.col("predicted_risk") == "HIGH")
-        .select("applicant_name", "income", "credit_score", "previous_defaults", "loan_amount", "state")
+    usable, fitted = train_forest(spark, folder)
+    return scored_as(fitted, score(fitted, usable), HIGH).select(
+        "applicant_name", "income", "credit_score", "previous_defaults", "loan_amount", "state"
     )
 
 

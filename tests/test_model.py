@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.operators.forest import load_risk_model, save_risk_model, score
+from lendwise.functions.rules import RISK_ORDER
+from lendwise.operators.forest import load_risk_model, save_risk_model, score, scored_as
 from lendwise.plans import model_reports as m
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -142,3 +143,19 @@ def test_rows_are_laid_out_once_for_all_depths(spark, tables_root):
     alone = fit_risk_model(rows, replace(settings, max_depth=4))
     trees = lambda fitted: fitted.forest.toDebugString.split("\n", 1)[1]
     assert trees(by_depth[4]) == trees(alone) != trees(by_depth[2])
+
+
+def test_rows_of_a_risk_are_those_named_so(spark, trained):
+    _, usable, fitted = trained
+    scored = score(fitted, usable)
+    named = {r["predicted_risk"]: r["count"] for r in scored.groupBy("predicted_risk").count().collect()}
+    for risk in RISK_ORDER:
+        found = scored_as(fitted, scored, risk).select("predicted_risk").collect()
+        assert [r[0] for r in found] == [risk] * named.get(risk, 0)
+    assert scored_as(fitted, scored, "UNKNOWN").isEmpty()
+
+
+def test_high_risk_rows_are_found_by_one_run_of_the_forest(spark, trained):
+    plan = m.high_risk_applicants(spark, trained[0])._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "UDF(" in line]
+    assert len(filters) == 1 and filters[0].count("features") == 1
