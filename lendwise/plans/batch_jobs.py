@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 import logging
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -36,7 +37,7 @@ from lendwise.plans.model_reports import accuracy_of, summary_by
 from lendwise.plans.scorecard_reports import SCORED_FORM_COLUMNS, SCORED_FORM_TABLE_SQL, band_counts, default_rate_of
 from lendwise.plans.sql_parts import USABLE_PORTFOLIO_SQL
 from lendwise.schemas import CATEGORY_FEATURES, PORTFOLIO_TABLES, RESULT_COLUMNS, RESULT_SCHEMA, SOURCE_SCHEMAS
-from lendwise.session import job_folder
+from lendwise.session import job_folder, run_together
 from lendwise.sources import csv_snapshots as csv
 from lendwise.sources import warehouse as wh
 from lendwise.sources.tables import COMPACT, contents_tag, path_exists, read_table
@@ -68,12 +69,15 @@ def land_sources(
     when the source changes between reads.  Any read or write error
     propagates and fails the run.
     """
-    counts = []
-    for name, df in sources.items():
+
+    def land(name: str) -> tuple[str, int]:
         written = Observation(f"landed_{name}")
-        csv.write_snapshot(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{landing_root}/{name}")
-        counts.append((name, int(written.get["rows"])))
-        log.info("landed %s: %d rows", name, counts[-1][1])
+        csv.write_snapshot(sources[name].observe(written, F.count(F.lit(1)).alias("rows")), f"{landing_root}/{name}")
+        rows = int(written.get["rows"])
+        log.info("landed %s: %d rows", name, rows)
+        return name, rows
+
+    counts = run_together(spark, *[partial(land, name) for name in sources])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -116,15 +120,19 @@ def run_scoring_job(
     # Parse the landed CSV once into typed Parquet; every later pass reads
     # only the columns it needs from there instead of re-parsing text.  The
     # null profile is observed on that same write.
-    sources, profile = {}, []
-    for name, landed in read_landed(spark, landing_root).items():
+    landed = read_landed(spark, landing_root)
+
+    def stage(name: str) -> list:
         observed = Observation(f"profile_{name}")
-        landed.observe(observed, *null_profile_columns(landed)).write.mode("overwrite").options(**COMPACT).parquet(
-            f"{output_root}/staged/{name}"
-        )
-        profile += profile_rows(name, landed, observed.get)
-        sources[name] = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{output_root}/staged/{name}")
-    applicants, loans, history = (sources[n] for n in PORTFOLIO_TABLES)
+        landed[name].observe(observed, *null_profile_columns(landed[name])).write.mode("overwrite").options(
+            **COMPACT
+        ).parquet(f"{output_root}/staged/{name}")
+        return profile_rows(name, landed[name], observed.get)
+
+    profile = sum(run_together(spark, *[partial(stage, name) for name in landed]), [])
+    applicants, loans, history = (
+        spark.read.schema(SOURCE_SCHEMAS[n]).parquet(f"{output_root}/staged/{n}") for n in PORTFOLIO_TABLES
+    )
     validate_profile(profile)
     for row in profile:
         run.row_counts[row["table_name"]] = row["rows"]
@@ -145,27 +153,28 @@ def run_scoring_job(
     run.row_counts["portfolio"] = int(joined.get["rows"])
     log.info("row counts: %s", run.row_counts)
     portfolio = spark.read.parquet(portfolio_path)
-    portfolio.where(F.col("reason").isNotNull()).write.mode("overwrite").options(**COMPACT).parquet(run.quarantine_path)
-
+    unusable = portfolio.where(F.col("reason").isNotNull())
     usable = with_split(portfolio.where(F.col("reason").isNull()).drop("reason"), seed=settings.seed)
     # The training rows are read from the stored portfolio table.
-    fitted = fit_risk_model(usable.where(F.col("split") == TRAIN), replace(settings, stored_input=True))
-    save_risk_model(fitted, run.model_path)
+    fitted, _ = run_together(
+        spark,
+        lambda: fit_risk_model(usable.where(F.col("split") == TRAIN), replace(settings, stored_input=True)),
+        lambda: unusable.write.mode("overwrite").options(**COMPACT).parquet(run.quarantine_path),
+    )
     run.labels = fitted.labels
 
     # The scored rows are written once to the output folder and every report
     # reads them back: this cuts the lineage (join, split, forest) so a lost
     # executor costs a re-read, not a re-join, and nothing is held in memory.
-    score(fitted, usable).drop("features", "probability", "rawPrediction", *CATEGORY_FEATURES.values()).write.mode(
-        "overwrite"
-    ).options(**COMPACT).parquet(run.scored_path)
+    rows = score(fitted, usable).drop("features", "probability", "rawPrediction", *CATEGORY_FEATURES.values())
+    run_together(
+        spark,
+        lambda: rows.write.mode("overwrite").options(**COMPACT).parquet(run.scored_path),
+        lambda: save_risk_model(fitted, run.model_path),
+    )
     scored = spark.read.parquet(run.scored_path)
-    accuracy = accuracy_of(scored.where(F.col("split") == TEST)).first()
-    run.accuracy_pct = accuracy["accuracy_pct"]
-    log.info("holdout accuracy: %s%%", run.accuracy_pct)
     reports = {
         "row_counts": spark.createDataFrame(list(run.row_counts.items()), "table_name string, row_count bigint"),
-        "accuracy": spark.createDataFrame([accuracy], "test_rows bigint, accuracy_pct double"),
         "rule_distribution": portfolio.groupBy("risk_label").agg(F.count(F.lit(1)).alias("n")),
         "prediction_sample": scored.select(
             "loan_id", "applicant_name", "age", "income", "credit_score", "loan_amount", "loan_purpose",
@@ -177,11 +186,24 @@ def run_scoring_job(
         "by_state": summary_by(scored, "state"),
         "by_purpose": summary_by(scored, "loan_purpose"),
     }
-    for name, report in reports.items():
+
+    def write_report(name: str, report: DataFrame) -> None:
         # Summaries are a few rows and go to one file; the high-risk list
         # grows with the portfolio and keeps its partitions.
         csv.write_snapshot(report if name == "high_risk" else report.coalesce(1), f"{run.reports_path}/{name}")
-    csv.write_snapshot(scored.select(*RESULT_COLUMNS), run.results_path)
+
+    def report_accuracy() -> float | None:
+        accuracy = accuracy_of(scored.where(F.col("split") == TEST)).first()
+        write_report("accuracy", spark.createDataFrame([accuracy], "test_rows bigint, accuracy_pct double"))
+        return accuracy["accuracy_pct"]
+
+    _, run.accuracy_pct, *_ = run_together(
+        spark,
+        lambda: csv.write_snapshot(scored.select(*RESULT_COLUMNS), run.results_path),
+        report_accuracy,
+        *[partial(write_report, name, report) for name, report in reports.items()],
+    )
+    log.info("holdout accuracy: %s%%", run.accuracy_pct)
     return run
 
 

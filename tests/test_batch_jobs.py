@@ -254,3 +254,25 @@ def test_dimension_keys_are_not_shuffled(spark):
     assert keyed.exceptAll(rows).count() == 0
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "applicant_key" not in plan[plan.index("Exchange"):]
+
+
+def test_sources_are_landed_at_the_same_time(spark, folder, scratch_dir, monkeypatch):
+    import threading
+
+    # Each write waits until the writes of the other two tables have begun.
+    all_begun, write = threading.Barrier(len(PORTFOLIO_TABLES), timeout=60), csv.write_snapshot
+    monkeypatch.setattr(csv, "write_snapshot", lambda *args: all_begun.wait() >= 0 and write(*args))
+    counts = b.land_sources(spark, {n: read_table(spark, folder, n) for n in PORTFOLIO_TABLES}, scratch_dir).collect()
+    assert [r["table_name"] for r in counts] == list(PORTFOLIO_TABLES)
+    for row in counts:
+        assert row["row_count"] == read_table(spark, folder, row["table_name"]).count()
+
+
+def test_a_failed_step_is_raised_after_the_others_end(spark, scratch_dir):
+    from lendwise.session import run_together
+
+    write = lambda: spark.range(5).write.parquet(f"{scratch_dir}/written")
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, write)
+    assert spark.read.parquet(f"{scratch_dir}/written").count() == 5
+    assert run_together(spark, lambda: spark.range(3).count(), lambda: 2) == [3, 2]
